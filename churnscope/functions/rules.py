@@ -85,8 +85,8 @@ def _dec(text: str) -> Column:
     return F.lit(Decimal(text))
 
 
-def churn_propensity() -> Column:
-    """Rule-based churn propensity in [0, 0.95], computed exactly in decimals, returned as double.
+def churn_propensity_exact() -> Column:
+    """Rule-based churn propensity in [0, 0.95] as an exact decimal.
 
     Base by plan, times 1.5 for a single app or 0.5 for five or more; 1.4 below 5 logins or 0.6 above
     25; 1.2 above 3 tickets; 1.3 for tenure 2 to 5 months. A factor whose input is null is 1.
@@ -104,7 +104,12 @@ def churn_propensity() -> Column:
         F.when(tenure.between(2, 5), _dec("1.3")).otherwise(one),
     ]
     product = reduce(lambda acc, f: acc * f, factors, base)
-    return F.least(product, _dec(PROPENSITY_CAP)).cast("double")
+    return F.least(product, _dec(PROPENSITY_CAP))
+
+
+def churn_propensity() -> Column:
+    """Rule-based churn propensity as double."""
+    return churn_propensity_exact().cast("double")
 
 
 def upsell_points() -> Column:

@@ -7,10 +7,12 @@ inputs to the DataFrame operators; all logic lives in the operator modules.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnscope.operators import churn, cohorts, revenue
+from churnscope.config import DEFAULT
+from churnscope.operators import accounts, churn, cohorts, revenue, rule_scores
 from churnscope.sources.catalog import read_plan_catalog
-from churnscope.sources.snapshot import customers
+from churnscope.sources.snapshot import customers, snapshot_rejects_job
 
 
 def _s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +122,79 @@ def gross_retention_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mrr_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.mrr_quantiles_approx(_s(spark, data_dir))
+
+
+# Account lists
+
+
+def _top_price(spark: SparkSession, data_dir: str):
+    """The top plan's catalogue price as a scalar subquery column."""
+    cat = _cat(spark, data_dir)
+    return cat.filter(F.col("plan") == DEFAULT.top_plan).select("monthly_price").scalar()
+
+
+def risk_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.risk_watchlist(_s(spark, data_dir))
+
+
+def risk_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.risk_flag_counts(_s(spark, data_dir))
+
+
+def upsell_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.upsell_shortlist(_s(spark, data_dir), _top_price(spark, data_dir))
+
+
+def health_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.health_check(_s(spark, data_dir))
+
+
+def upsell_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.upsell_rule_agreement(_s(spark, data_dir))
+
+
+# Rule scores
+
+
+def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_scores.churn_propensity_report(_s(spark, data_dir))
+
+
+def upsell_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_scores.upsell_points_report(_s(spark, data_dir))
+
+
+def rule_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_scores.rule_score_auc(_s(spark, data_dir))
+
+
+def rule_score_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_scores.rule_score_roc(_s(spark, data_dir))
+
+
+def rule_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_scores.rule_classification_report(_s(spark, data_dir))
+
+
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_scores.score_histogram(_s(spark, data_dir))
+
+
+def quadrant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_scores.quadrant_counts(_s(spark, data_dir))
+
+
+def deterministic_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_scores.deterministic_sample(_s(spark, data_dir))
+
+
+def impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_scores.impact_summary(_s(spark, data_dir), _top_price(spark, data_dir))
+
+
+def conversion_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_scores.conversion_scenario(_s(spark, data_dir), _top_price(spark, data_dir))
+
+
+def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshot_rejects_job(spark, data_dir)
