@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.config import DEFAULT
-from churnscope.operators import accounts, churn, cohorts, revenue, rule_scores
+from churnscope.operators import accounts, churn, cohorts, revenue, rule_scores, usage
+from churnscope.sources import changes, events, snapshot, tickets
 from churnscope.sources.catalog import read_plan_catalog
 from churnscope.sources.snapshot import customers, snapshot_rejects_job
+from churnscope.sources.tables import read_table
 
 
 def _s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,3 +200,52 @@ def conversion_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_rejects_job(spark, data_dir)
+
+
+# Change feed, events and tickets
+
+
+def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshot.snapshot_load(spark, data_dir)
+
+
+def snapshot_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.snapshot_apply_updates(spark, data_dir)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.customer_history_job(spark, data_dir)
+
+
+def mrr_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    before = read_table(spark, data_dir, "account_snapshot").distinct()
+    after = changes.apply_updates(before, changes.read_changes(spark, data_dir))
+    return revenue.mrr_change_bridge(before, after)
+
+
+def usage_events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.usage_events_ingest(spark, data_dir)
+
+
+def ticket_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tickets.ticket_log_ingest(spark, data_dir)
+
+
+def usage_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.usage_features_job(spark, data_dir)
+
+
+def support_ticket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.support_ticket_counts_job(spark, data_dir)
+
+
+def snapshot_from_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.snapshot_from_activity_job(spark, data_dir)
+
+
+def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.active_users_approx_job(spark, data_dir)
+
+
+def ingest_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.ingest_delay_quantiles_approx_job(spark, data_dir)

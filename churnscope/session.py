@@ -8,7 +8,9 @@ and register it as the checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -58,5 +60,17 @@ def output_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark) + "/churnscope"
 
 
-def table_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    return f"{(out_dir or output_dir(spark)).rstrip('/')}/{name}"
+def source_label(data_dir: str) -> str:
+    """A short, stable folder name for an input location, so tables built from different inputs never mix."""
+    base = re.sub(r"[^A-Za-z0-9._-]", "_", data_dir.rstrip("/").rsplit("/", 1)[-1]) or "data"
+    return f"{base}-{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:8]}"
+
+
+def table_path(spark: SparkSession, name: str, out_dir: str | None = None, data_dir: str | None = None) -> str:
+    """Location of written table ``name``: under ``out_dir`` when given, else under the output root per input."""
+    if out_dir:
+        return f"{out_dir.rstrip('/')}/{name}"
+    root = output_dir(spark)
+    if data_dir:
+        root = f"{root}/{source_label(data_dir)}"
+    return f"{root}/{name}"

@@ -66,8 +66,8 @@ def snapshot_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     raw = read_raw_snapshot(spark, data_dir)
     labelled = labelled_snapshot(raw, read_plan_catalog(spark, data_dir)).persist()
     try:
-        clean_path = table_path(spark, "customer_snapshot", out_dir)
-        quarantine_path = table_path(spark, "customer_snapshot_quarantine", out_dir)
+        clean_path = table_path(spark, "customer_snapshot", out_dir, data_dir)
+        quarantine_path = table_path(spark, "customer_snapshot_quarantine", out_dir, data_dir)
         clean = labelled.filter(F.col("_catalog_plan").isNotNull()).withColumn("plan", F.col("_catalog_plan"))
         clean.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(clean_path)
         quarantined(labelled).write.mode("overwrite").parquet(quarantine_path)
