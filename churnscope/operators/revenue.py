@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from churnscope.config import DEFAULT, Params
 from churnscope.functions.numeric import exact_mean, exact_percent, round_half_even, round_half_up
 from churnscope.functions.rules import band, churn_month_start, month_start, mrr
+from churnscope.sources.changes import SNAPSHOT_APPLY_UPDATES_SQL
 from churnscope.sources.snapshot import CUSTOMERS_SQL
 
 c = F.col
@@ -393,3 +394,19 @@ def mrr_change_bridge(before: DataFrame, after: DataFrame) -> DataFrame:
         )
         .orderBy("category")
     )
+
+
+MRR_CHANGE_BRIDGE_SQL = f"""
+WITH b AS (SELECT customer_id, CASE WHEN churned = 0 AND monthly_price IS NOT NULL AND seats IS NOT NULL
+                               THEN monthly_price * seats ELSE 0 END AS mrr
+           FROM (SELECT DISTINCT * FROM account_snapshot)),
+a AS (SELECT customer_id, CASE WHEN churned = 0 AND monthly_price IS NOT NULL AND seats IS NOT NULL
+                          THEN monthly_price * seats ELSE 0 END AS mrr
+      FROM ({SNAPSHOT_APPLY_UPDATES_SQL})),
+j AS (SELECT coalesce(b.mrr, 0) AS b, coalesce(a.mrr, 0) AS a FROM b FULL JOIN a ON b.customer_id = a.customer_id)
+SELECT CASE WHEN b = 0 AND a > 0 THEN 'new' WHEN b > 0 AND a = 0 THEN 'churn'
+            WHEN b > 0 AND a > b THEN 'expansion' WHEN b > 0 AND a > 0 AND a < b THEN 'contraction'
+            ELSE 'unchanged' END AS category,
+       COUNT(*) AS customers, SUM(b) AS mrr_before, SUM(a) AS mrr_after, SUM(a - b) AS mrr_delta
+FROM j GROUP BY 1
+"""

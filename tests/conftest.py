@@ -1,9 +1,12 @@
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(__file__))
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -16,16 +19,20 @@ def sf_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    work = tempfile.mkdtemp(prefix="churnscope-test-")
+def work_dir() -> str:
+    return tempfile.mkdtemp(prefix="churnscope-test-")
+
+
+@pytest.fixture(scope="session")
+def spark(work_dir):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("churnscope-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", f"{work}/checkpoints")
-        .config("churnscope.output.dir", f"{work}/out")
+        .config("spark.checkpoint.dir", f"{work_dir}/checkpoints")
+        .config("churnscope.output.dir", f"{work_dir}/out")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
