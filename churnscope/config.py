@@ -53,6 +53,15 @@ class Params:
     )
     # Events may arrive this many days after they happened and still count for their own day.
     event_lateness_days: int = 31
+    # Churn classifier: random forest size, depth and smallest leaf.
+    churn_trees: int = 200
+    churn_depth: int = 8
+    churn_min_leaf: int = 10
+    # Upsell classifier: boosting rounds and tree depth.
+    upsell_rounds: int = 100
+    upsell_depth: int = 4
+    # Classification threshold on the churn probability.
+    churn_threshold: float = 0.5
 
 
 DEFAULT = Params()

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.config import DEFAULT
-from churnscope.operators import accounts, churn, cohorts, revenue, rule_scores, usage
+from churnscope.ml import features, rescore, split, training
+from churnscope.operators import accounts, churn, cohorts, model_reports, revenue, rule_scores, usage
 from churnscope.sources import changes, events, snapshot, tickets
 from churnscope.sources.catalog import read_plan_catalog
 from churnscope.sources.snapshot import customers, snapshot_rejects_job
@@ -249,3 +250,75 @@ def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.ingest_delay_quantiles_approx_job(spark, data_dir)
+
+
+# Learned models
+
+
+def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _s(spark, data_dir)
+    return training.featured_split(s, _cat(spark, data_dir), features.category_codes(s))
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_matrix(_s(spark, data_dir), _cat(spark, data_dir))
+
+
+def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.category_codes(_s(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.stratified_split(_s(spark, data_dir), DEFAULT.test_share, DEFAULT.seed)
+
+
+def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.scored_customers(spark, data_dir)
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_reports.with_row_price(training.trained(spark, data_dir).scored(spark))
+
+
+def churn_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_reports.churn_model_metrics(_scored(spark, data_dir))
+
+
+def churn_model_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_reports.churn_model_cv(_featured(spark, data_dir))
+
+
+def upsell_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_reports.upsell_model_metrics(_featured(spark, data_dir))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_reports.feature_importance(spark, training.trained(spark, data_dir).models().churn)
+
+
+def model_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, upsell_test = model_reports.upsell_evaluation(_featured(spark, data_dir))
+    return model_reports.model_roc_curves(_scored(spark, data_dir), upsell_test)
+
+
+def model_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_reports.model_score_histogram(_scored(spark, data_dir))
+
+
+def model_quadrant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_reports.model_quadrant_counts(_scored(spark, data_dir))
+
+
+def model_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_reports.model_impact_summary(_scored(spark, data_dir), _top_price(spark, data_dir))
+
+
+def kpi_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = _scored(spark, data_dir)
+    return model_reports.kpi_header(scored, model_reports.churn_model_metrics(scored))
+
+
+def rescore_changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rescore.rescore_changed_customers(
+        spark, training.trained(spark, data_dir), changes.read_changes(spark, data_dir), _cat(spark, data_dir)
+    )

@@ -6,6 +6,7 @@ repeated keys.
 
 import pytest
 
+from churnscope.ml import features, split
 from churnscope.operators import accounts, churn, cohorts, revenue, rule_scores, usage
 from churnscope.plans import jobs
 from churnscope.sources import changes, events, snapshot, tickets
@@ -59,6 +60,9 @@ REPORTS = {
     "usage_features": usage.USAGE_FEATURES_SQL,
     "support_ticket_counts": usage.SUPPORT_TICKET_COUNTS_SQL,
     "snapshot_from_activity": usage.SNAPSHOT_FROM_ACTIVITY_SQL,
+    "feature_matrix": features.FEATURE_MATRIX_SQL,
+    "category_codes": features.CATEGORY_CODES_SQL,
+    "stratified_split": split.STRATIFIED_SPLIT_SQL,
 }
 
 
