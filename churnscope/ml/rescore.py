@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from churnscope.config import DEFAULT, Params
 from churnscope.ml import models as m
-from churnscope.ml.features import extend_codes, with_features
+from churnscope.ml.features import extend_codes, materialised_codes, with_features
 from churnscope.ml.training import Trained
 from churnscope.session import checkpoint_dir
 from churnscope.sources.catalog import with_catalog_plan
@@ -41,7 +41,7 @@ def changed_records(changes: DataFrame, catalog: DataFrame) -> DataFrame:
 def rescore(spark: SparkSession, run: Trained, changes: DataFrame, catalog: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Scores of the changed customers, with every model column the scored table keeps."""
     records = changed_records(changes, catalog)
-    codes = extend_codes(run.codes(spark), records)
+    codes = materialised_codes(extend_codes(run.codes(spark), records))
     return m.score(run.models(), with_features(records, catalog, codes), params)
 
 

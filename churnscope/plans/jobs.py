@@ -257,7 +257,7 @@ def ingest_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _s(spark, data_dir)
-    return training.featured_split(s, _cat(spark, data_dir), features.category_codes(s))
+    return training.featured_split(s, _cat(spark, data_dir), features.materialised_codes(features.category_codes(s)))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,8 +288,13 @@ def churn_model_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_reports.churn_model_cv(_featured(spark, data_dir))
 
 
+def _upsell_evaluation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    split = model_reports.upsell_split(_featured(spark, data_dir))
+    return model_reports.upsell_evaluation(split, training.upsell_evaluation_model(spark, data_dir, split))
+
+
 def upsell_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_reports.upsell_model_metrics(_featured(spark, data_dir))
+    return model_reports.upsell_model_metrics(*_upsell_evaluation(spark, data_dir))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,7 +302,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, upsell_test = model_reports.upsell_evaluation(_featured(spark, data_dir))
+    _, upsell_test = _upsell_evaluation(spark, data_dir)
     return model_reports.model_roc_curves(_scored(spark, data_dir), upsell_test)
 
 
