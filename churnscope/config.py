@@ -51,8 +51,6 @@ class Params:
     ticket_window: tuple[datetime, datetime] = field(
         default=(datetime(2025, 3, 3, tzinfo=timezone.utc), datetime(2025, 6, 1, tzinfo=timezone.utc))
     )
-    # Events may arrive this many days after they happened and still count for their own day.
-    event_lateness_days: int = 31
     # Churn classifier: random forest size, depth and smallest leaf.
     churn_trees: int = 200
     churn_depth: int = 8
@@ -60,6 +58,9 @@ class Params:
     # Upsell classifier: boosting rounds and tree depth.
     upsell_rounds: int = 100
     upsell_depth: int = 4
+    # Partitions of the training rows. Trees sample by partition, so the scores depend on this number and
+    # not on the session's settings.
+    training_partitions: int = 16
     # Classification threshold on the churn probability.
     churn_threshold: float = 0.5
 

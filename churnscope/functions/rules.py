@@ -104,7 +104,8 @@ def churn_propensity_exact() -> Column:
         F.when(tenure.between(2, 5), _dec("1.3")).otherwise(one),
     ]
     product = reduce(lambda acc, f: acc * f, factors, base)
-    return F.least(product, _dec(PROPENSITY_CAP))
+    # null for a plan without a base rate, where least() alone would return the cap
+    return F.when(product.isNotNull(), F.least(product, _dec(PROPENSITY_CAP)))
 
 
 def churn_propensity() -> Column:

@@ -3,9 +3,10 @@
 The customers are those whose winning change in the feed is an upsert; their record is that change,
 with the plan matched to the catalogue as in the snapshot. Features use the category codes of the
 training run, extended for values training never saw, and the stored pipelines score them unchanged:
-nothing is refitted. The new scores replace the customers' rows in the scored customer table (or add
-rows for new customers); the merged table is checkpointed before it replaces the stored one, because
-a table cannot be overwritten while the same job reads it.
+nothing is refitted. The new scores replace the customers' rows in the table of current scores (or add
+rows for new customers), which starts as a copy of the training run's scored table. That table itself
+stays as it is, so reports on the models do not change. The merged table is checkpointed before it
+replaces the stored one, because a table cannot be overwritten while the same job reads it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from churnscope.config import DEFAULT, Params
 from churnscope.ml import models as m
 from churnscope.ml.features import extend_codes, materialised_codes, with_features
-from churnscope.ml.training import Trained
+from churnscope.ml.training import Trained, stored_file
 from churnscope.session import checkpoint_dir
 from churnscope.sources.catalog import with_catalog_plan
 from churnscope.sources.changes import latest_changes
@@ -45,10 +46,16 @@ def rescore(spark: SparkSession, run: Trained, changes: DataFrame, catalog: Data
     return m.score(run.models(), with_features(records, catalog, codes), params)
 
 
+def current_scores(spark: SparkSession, run: Trained) -> DataFrame:
+    """The latest score of every customer: as trained, with all rescored customers since."""
+    files, written = stored_file(spark, f"{run.current_scores_path}/_SUCCESS")
+    return spark.read.parquet(run.current_scores_path) if files.exists(written) else run.scored(spark)
+
+
 def upsert_scores(spark: SparkSession, run: Trained, rescored: DataFrame) -> None:
-    """Replace or add the rescored customers' rows in the stored scored customer table."""
+    """Replace or add the rescored customers' rows in the table of current scores."""
     checkpoint_dir(spark)
-    current = run.scored(spark)
+    current = current_scores(spark, run)
     previous_split = current.select("customer_id", c("is_test").alias("_was_test"))
     fresh = (
         rescored.join(previous_split, on="customer_id", how="left")
@@ -57,7 +64,7 @@ def upsert_scores(spark: SparkSession, run: Trained, rescored: DataFrame) -> Non
     )
     kept = current.join(rescored.select("customer_id"), on="customer_id", how="left_anti")
     merged = kept.unionByName(fresh).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(run.scored_path)
+    merged.write.mode("overwrite").parquet(run.current_scores_path)
 
 
 def rescore_changed_customers(

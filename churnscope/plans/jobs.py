@@ -18,8 +18,9 @@ from churnscope.sources.snapshot import customers, snapshot_rejects_job
 from churnscope.sources.tables import read_table
 
 
-def _s(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers(spark, data_dir)
+def _s(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The clean snapshot; naming the columns a report uses keeps the others out of the scan and the shuffle."""
+    return customers(spark, data_dir, *columns)
 
 
 def _cat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,101 +31,101 @@ def _cat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.churn_by_plan(_s(spark, data_dir))
+    return churn.churn_by_plan(_s(spark, data_dir, "plan", "monthly_price", "seats", "churned"))
 
 
 def churn_rate_in_plan_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.churn_rate_in_plan_order(_s(spark, data_dir), _cat(spark, data_dir))
+    return churn.churn_rate_in_plan_order(_s(spark, data_dir, "plan", "churned"), _cat(spark, data_dir))
 
 
 def churn_by_apps_bin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.churn_by_apps_bin(_s(spark, data_dir))
+    return churn.churn_by_apps_bin(_s(spark, data_dir, "plan", "apps_used", "churned"))
 
 
 def churn_by_tenure_bin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.churn_by_tenure_bin(_s(spark, data_dir))
+    return churn.churn_by_tenure_bin(_s(spark, data_dir, "plan", "tenure_months", "churned"))
 
 
 def plan_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.plan_distribution(_s(spark, data_dir), _cat(spark, data_dir))
+    return churn.plan_distribution(_s(spark, data_dir, "plan"), _cat(spark, data_dir))
 
 
 def churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.churn_by_country(_s(spark, data_dir))
+    return churn.churn_by_country(_s(spark, data_dir, "plan", "country", "churned"))
 
 
 def churn_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.churn_by_industry(_s(spark, data_dir))
+    return churn.churn_by_industry(_s(spark, data_dir, "plan", "industry", "churned"))
 
 
 def headline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.headline(_s(spark, data_dir))
+    return churn.headline(_s(spark, data_dir, "plan", "churned", "upsell_flag"))
 
 
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.churn_by_segment(_s(spark, data_dir))
+    return churn.churn_by_segment(_s(spark, data_dir, "plan", "monthly_price", "apps_used", "seats", "tenure_months", "churned"))
 
 
 def business_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.business_summary(_s(spark, data_dir))
+    return churn.business_summary(_s(spark, data_dir, "plan", "monthly_price", "seats", "tenure_months", "churned"))
 
 
 # Cohorts
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_retention(_s(spark, data_dir))
+    return cohorts.cohort_retention(_s(spark, data_dir, "signup_date", "plan", "tenure_months"))
 
 
 def cohort_retention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_retention_counts(_s(spark, data_dir))
+    return cohorts.cohort_retention_counts(_s(spark, data_dir, "signup_date", "plan", "tenure_months"))
 
 
 def cohort_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_cells(_s(spark, data_dir))
+    return cohorts.cohort_cells(_s(spark, data_dir, "signup_date", "plan", "tenure_months"))
 
 
 def cohort_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_survival(_s(spark, data_dir))
+    return cohorts.cohort_survival(_s(spark, data_dir, "signup_date", "plan", "tenure_months", "churned", "churn_month"))
 
 
 # Revenue
 
 
 def mrr_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.mrr_movement(_s(spark, data_dir))
+    return revenue.mrr_movement(_s(spark, data_dir, "signup_date", "plan", "monthly_price", "seats", "churned", "churn_month"))
 
 
 def mrr_movement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.mrr_movement_by_month(_s(spark, data_dir))
+    return revenue.mrr_movement_by_month(_s(spark, data_dir, "signup_date", "plan", "monthly_price", "seats", "churned", "churn_month"))
 
 
 def mrr_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.mrr_rollforward(_s(spark, data_dir))
+    return revenue.mrr_rollforward(_s(spark, data_dir, "signup_date", "plan", "monthly_price", "seats", "churned"))
 
 
 def mrr_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.mrr_growth(_s(spark, data_dir))
+    return revenue.mrr_growth(_s(spark, data_dir, "signup_date", "plan", "monthly_price", "seats", "churned"))
 
 
 def ltv_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.ltv_by_plan(_s(spark, data_dir))
+    return revenue.ltv_by_plan(_s(spark, data_dir, "plan", "monthly_price", "seats", "tenure_months", "churned"))
 
 
 def ltv_churn_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.ltv_churn_adjusted(_s(spark, data_dir), _cat(spark, data_dir))
+    return revenue.ltv_churn_adjusted(_s(spark, data_dir, "plan", "seats", "tenure_months", "churned"), _cat(spark, data_dir))
 
 
 def nrr_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.nrr_by_plan(_s(spark, data_dir))
+    return revenue.nrr_by_plan(_s(spark, data_dir, "signup_date", "plan", "monthly_price", "seats", "churned"))
 
 
 def gross_retention_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.gross_retention_by_plan(_s(spark, data_dir), _cat(spark, data_dir))
+    return revenue.gross_retention_by_plan(_s(spark, data_dir, "plan", "churned"), _cat(spark, data_dir))
 
 
 def mrr_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.mrr_quantiles_approx(_s(spark, data_dir))
+    return revenue.mrr_quantiles_approx(_s(spark, data_dir, "plan", "monthly_price", "seats", "churned"))
 
 
 # Account lists
@@ -137,66 +138,66 @@ def _top_price(spark: SparkSession, data_dir: str):
 
 
 def risk_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.risk_watchlist(_s(spark, data_dir))
+    return accounts.risk_watchlist(_s(spark, data_dir, "plan", "monthly_price", "apps_used", "monthly_logins", "support_tickets", "seats", "tenure_months", "churned"))
 
 
 def risk_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.risk_flag_counts(_s(spark, data_dir))
+    return accounts.risk_flag_counts(_s(spark, data_dir, "plan", "monthly_price", "apps_used", "monthly_logins", "seats", "tenure_months", "churned"))
 
 
 def upsell_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.upsell_shortlist(_s(spark, data_dir), _top_price(spark, data_dir))
+    return accounts.upsell_shortlist(_s(spark, data_dir, "plan", "monthly_price", "apps_used", "monthly_logins", "seats", "tenure_months", "churned"), _top_price(spark, data_dir))
 
 
 def health_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.health_check(_s(spark, data_dir))
+    return accounts.health_check(_s(spark, data_dir, "plan", "apps_used", "monthly_logins", "tenure_months", "churned"))
 
 
 def upsell_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.upsell_rule_agreement(_s(spark, data_dir))
+    return accounts.upsell_rule_agreement(_s(spark, data_dir, "plan", "apps_used", "monthly_logins", "seats", "tenure_months", "churned", "upsell_flag"))
 
 
 # Rule scores
 
 
 def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rule_scores.churn_propensity_report(_s(spark, data_dir))
+    return rule_scores.churn_propensity_report(_s(spark, data_dir, "plan", "apps_used", "monthly_logins", "support_tickets", "tenure_months"))
 
 
 def upsell_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rule_scores.upsell_points_report(_s(spark, data_dir))
+    return rule_scores.upsell_points_report(_s(spark, data_dir, "plan", "apps_used", "monthly_logins", "seats", "tenure_months", "churned", "upsell_flag"))
 
 
 def rule_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rule_scores.rule_score_auc(_s(spark, data_dir))
+    return rule_scores.rule_score_auc(_s(spark, data_dir, "plan", "apps_used", "monthly_logins", "support_tickets", "seats", "tenure_months", "churned", "upsell_flag"))
 
 
 def rule_score_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rule_scores.rule_score_roc(_s(spark, data_dir))
+    return rule_scores.rule_score_roc(_s(spark, data_dir, "plan", "apps_used", "monthly_logins", "support_tickets", "seats", "tenure_months", "churned", "upsell_flag"))
 
 
 def rule_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rule_scores.rule_classification_report(_s(spark, data_dir))
+    return rule_scores.rule_classification_report(_s(spark, data_dir, "plan", "apps_used", "monthly_logins", "support_tickets", "tenure_months", "churned"))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rule_scores.score_histogram(_s(spark, data_dir))
+    return rule_scores.score_histogram(_s(spark, data_dir, "plan", "apps_used", "monthly_logins", "support_tickets", "tenure_months", "churned"))
 
 
 def quadrant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rule_scores.quadrant_counts(_s(spark, data_dir))
+    return rule_scores.quadrant_counts(_s(spark, data_dir, "plan", "apps_used", "monthly_logins", "support_tickets", "seats", "tenure_months", "churned"))
 
 
 def deterministic_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rule_scores.deterministic_sample(_s(spark, data_dir))
+    return rule_scores.deterministic_sample(_s(spark, data_dir, "plan", "apps_used", "monthly_logins", "support_tickets", "seats", "tenure_months", "churned"))
 
 
 def impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rule_scores.impact_summary(_s(spark, data_dir), _top_price(spark, data_dir))
+    return rule_scores.impact_summary(_s(spark, data_dir, "plan", "monthly_price", "apps_used", "monthly_logins", "support_tickets", "seats", "tenure_months", "churned"), _top_price(spark, data_dir))
 
 
 def conversion_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rule_scores.conversion_scenario(_s(spark, data_dir), _top_price(spark, data_dir))
+    return rule_scores.conversion_scenario(_s(spark, data_dir, "plan", "monthly_price", "apps_used", "monthly_logins", "support_tickets", "seats", "tenure_months", "churned"), _top_price(spark, data_dir))
 
 
 def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +270,7 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split.stratified_split(_s(spark, data_dir), DEFAULT.test_share, DEFAULT.seed)
+    return split.stratified_split(_s(spark, data_dir, "plan", "churned"), DEFAULT.test_share, DEFAULT.seed)
 
 
 def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ row count and the table location.
 * ``eda_report_run`` writes the data behind the exploratory churn charts;
 * ``cohort_revenue_report_run`` writes the cohort retention, revenue roll-forward, lifetime value and
   retention data sets;
-* ``dashboard_refresh`` re-aggregates the scored customer table (training it first when this session
-  has no training run for the input) into the data sets of the one-page executive dashboard.
+* ``dashboard_refresh`` re-aggregates the scored customer table (training it first when there is no
+  training run for the input) into the data sets of the one-page executive dashboard.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from churnscope.config import DEFAULT
 from churnscope.functions import evaluation as ev
 from churnscope.functions.rules import quadrant
 from churnscope.ml import training
-from churnscope.operators import accounts, churn, cohorts, model_reports, revenue, rule_scores
+from churnscope.operators import accounts, churn, cohorts, model_reports, revenue
 from churnscope.plans import jobs
 from churnscope.session import table_path
 from churnscope.sources.catalog import read_plan_catalog
@@ -69,13 +69,13 @@ def sql_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         ("base_customers", lambda: customers(spark, data_dir)),
         ("churn_by_plan", lambda: churn.churn_by_plan(base())),
         ("mrr_movement", lambda: revenue.mrr_movement(base())),
-        ("cohort_retention_matrix", lambda: cohorts.cohort_retention_counts(base())),
+        ("cohort_retention", lambda: cohorts.cohort_retention(base())),
         ("ltv_by_plan", lambda: revenue.ltv_by_plan(base())),
         ("nrr_by_plan", lambda: revenue.nrr_by_plan(base())),
         ("risk_watchlist", lambda: accounts.risk_watchlist(base())),
         ("upsell_pipeline", lambda: accounts.upsell_shortlist(base(), top_price)),
         ("churn_by_segment", lambda: churn.churn_by_segment(base())),
-        ("business_impact", lambda: rule_scores.impact_summary(base(), top_price)),
+        ("business_summary", lambda: churn.business_summary(base())),
     ]
     return run_steps(spark, data_dir, "sql_report", steps, out_dir)
 
@@ -85,7 +85,7 @@ def eda_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     s = customers(spark, data_dir)
     catalog = read_plan_catalog(spark, data_dir)
     steps: list[Step] = [
-        ("churn_by_plan", lambda: churn.churn_by_plan(s)),
+        ("churn_by_plan", lambda: churn.churn_rate_in_plan_order(s, catalog)),
         ("churn_by_apps_bin", lambda: churn.churn_by_apps_bin(s)),
         ("churn_by_tenure_bin", lambda: churn.churn_by_tenure_bin(s)),
         ("plan_distribution", lambda: churn.plan_distribution(s, catalog)),
@@ -130,17 +130,19 @@ def quadrant_sample(scored: DataFrame, size: int = DEFAULT.sample_size, seed: in
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Header figures and the five panels of the executive dashboard from the scored customer table."""
     run = training.trained(spark, data_dir)
-    s = customers(spark, data_dir)
+    catalog = read_plan_catalog(spark, data_dir)
 
     def scored() -> DataFrame:
-        return model_reports.with_row_price(run.scored(spark))
+        rows = model_reports.with_row_price(run.scored(spark))
+        # model features are stored as doubles; the panels count them
+        return rows.withColumns({n: c(n).cast("long") for n in ("apps_used", "monthly_logins", "support_tickets", "seats", "tenure_months")})
 
     steps: list[Step] = [
         ("kpi_header", lambda: model_reports.kpi_header(scored(), model_reports.churn_model_metrics(scored()))),
-        ("churn_by_plan", lambda: churn.churn_by_plan(s)),
-        ("churn_by_apps_bin", lambda: churn.churn_by_apps_bin(s)),
-        ("churn_by_tenure_bin", lambda: churn.churn_by_tenure_bin(s)),
-        ("mrr_rollforward", lambda: revenue.mrr_rollforward(s)),
+        ("churn_by_plan", lambda: churn.churn_rate_in_plan_order(scored(), catalog)),
+        ("churn_by_apps_bin", lambda: churn.churn_by_apps_bin(scored())),
+        ("churn_by_tenure_bin", lambda: churn.churn_by_tenure_bin(scored())),
+        ("mrr_rollforward", lambda: revenue.mrr_rollforward(scored())),
         ("quadrant_counts", lambda: model_reports.model_quadrant_counts(scored())),
         ("quadrant_sample", lambda: quadrant_sample(scored())),
     ]

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
-OUTPUT_DIR_CONF = "churnscope.output.dir"
+OUTPUT_DIR_CONF = "spark.churnscope.output.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "churnscope", shuffle_partitions: int = 8) -> SparkSession:
@@ -46,6 +46,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="churnscope-ckpt-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s (single machine only)", local)
     sc.setCheckpointDir(local)
@@ -53,7 +55,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession) -> str:
-    """Root folder for written tables and models: ``churnscope.output.dir`` or a child of the checkpoint folder."""
+    """Root folder for written tables and models: ``spark.churnscope.output.dir`` or a child of the checkpoint folder."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")

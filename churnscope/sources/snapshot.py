@@ -39,15 +39,20 @@ def labelled_snapshot(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_catalog_plan(raw.distinct(), catalog, how="left")
 
 
-def clean_customers(raw: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per customer whose plan matches the catalogue, with the catalogue's plan name."""
+def clean_customers(raw: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
+    """One row per customer whose plan matches the catalogue, with the catalogue's plan name.
+
+    Rows of one customer are copies, so dropping repeated rows of the key and any ``columns`` keeps each
+    customer once. Without ``columns`` all are returned.
+    """
+    kept = [n for n in SNAPSHOT_COLUMNS if not columns or n == "customer_id" or n in columns]
     matched = with_catalog_plan(raw, catalog, how="inner")
-    return matched.withColumn("plan", F.col("_catalog_plan")).select(*SNAPSHOT_COLUMNS).distinct()
+    return matched.withColumn("plan", F.col("_catalog_plan")).select(*kept).distinct()
 
 
-def customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean snapshot read from the tables in ``data_dir``."""
-    return clean_customers(read_raw_snapshot(spark, data_dir), read_plan_catalog(spark, data_dir))
+def customers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The clean snapshot read from the tables in ``data_dir``, with ``columns`` or all of them."""
+    return clean_customers(read_raw_snapshot(spark, data_dir), read_plan_catalog(spark, data_dir), *columns)
 
 
 def quarantined(labelled: DataFrame) -> DataFrame:

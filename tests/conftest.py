@@ -32,7 +32,7 @@ def spark(work_dir):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.checkpoint.dir", f"{work_dir}/checkpoints")
-        .config("churnscope.output.dir", f"{work_dir}/out")
+        .config("spark.churnscope.output.dir", f"{work_dir}/out")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

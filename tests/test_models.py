@@ -114,10 +114,15 @@ def test_kpi_header_exact_parts(spark, sf_dir, scored):
 def test_rescore_reuses_models_and_upserts(spark, sf_dir, scored):
     run = training.trained(spark, sf_dir)
     before = {r["customer_id"]: r for r in _rows(run.scored(spark).select("customer_id", "churn_score", "upsell_score"))}
+    header = _rows(jobs.kpi_header(spark, sf_dir))
     rescored = jobs.rescore_changed_customers(spark, sf_dir).cache()
+    # The training run was loaded, not repeated, and the reports on it stay as they were.
+    assert training.trained(spark, sf_dir) == run
+    assert _rows(jobs.kpi_header(spark, sf_dir)) == header
     assert rescored.select("customer_id").distinct().count() == rescored.count()
     # Customers whose winning change repeats their snapshot record must keep their stored score.
     snapshot = jobs._s(spark, sf_dir)
+    from churnscope.ml.rescore import current_scores
     from churnscope.sources.changes import latest_changes, read_changes
     from churnscope.sources.tables import RECORD_COLUMNS
 
@@ -130,7 +135,7 @@ def test_rescore_reuses_models_and_upserts(spark, sf_dir, scored):
     for r in _rows(rescored.join(same, on="customer_id")):
         assert r["churn_score"] == before[r["customer_id"]]["churn_score"]
         assert r["upsell_score"] == before[r["customer_id"]]["upsell_score"]
-    after = {r["customer_id"]: r for r in _rows(run.scored(spark).select("customer_id", "churn_score", "upsell_score"))}
+    after = {r["customer_id"]: r for r in _rows(current_scores(spark, run).select("customer_id", "churn_score", "upsell_score"))}
     for r in _rows(rescored):
         assert after[r["customer_id"]]["churn_score"] == r["churn_score"]
     # Unchanged customers keep their rows.

@@ -6,6 +6,7 @@ repeated keys.
 
 import pytest
 
+from churnscope.functions.rules import churn_propensity
 from churnscope.ml import features, split
 from churnscope.operators import accounts, churn, cohorts, revenue, rule_scores, usage
 from churnscope.plans import jobs
@@ -71,3 +72,16 @@ REPORTS = {
 def test_report_matches_sql(spark, data_root, name, data_set):
     data_dir = f"{data_root}/{data_set}"
     assert_same_rows(getattr(jobs, name)(spark, data_dir), REPORTS[name], data_dir)
+
+
+def test_reports_read_only_their_columns(spark, sf_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = jobs.churn_by_plan(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "account_snapshot" in line)
+    columns = {field.split(":")[0] for field in scan.split("ReadSchema: struct<")[1].rstrip(">").split(",")}
+    assert columns == {"customer_id", "plan", "monthly_price", "seats", "churned"}
+
+
+def test_plan_without_a_base_rate_has_no_propensity(spark):
+    row = spark.createDataFrame([("Basic", 1, 1, 0, 3)], "plan string, apps_used long, monthly_logins long, support_tickets long, tenure_months long")
+    assert row.select(churn_propensity()).first()[0] is None
