@@ -26,7 +26,7 @@ from churnscope.llm.shared import c, key_remainder, read_corpus, stored
 
 DEPTH = 5
 START, END = b"\t", b"\n"  # white space, so no word holds them
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 400_000
 BYTES_AT_ONCE = 1 << 22
 PIECE = 512
 
@@ -211,7 +211,7 @@ def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(text_col).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 200_000, **options) -> DataFrame:
+def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 1_000_000, **options) -> DataFrame:
     """``id_col, n_tokens, n_known, train_tokens, base_score, score`` of every row of ``docs``.
 
     The model and the word frequencies are learned from ``training``. Tokens are a text's words and one end
@@ -225,8 +225,9 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
     texts = training.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total, distinct = total + texts, distinct + (texts > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent_words)
-    frequent = sc.broadcast({bytes(r.word): r.n for r in top.collect()})
+    # no more than ``frequent_words`` words can each have this share of all tokens
+    top = counts.where(c("n") * frequent_words >= total)
+    frequent = sc.broadcast({bytes(r.word): r.n for r in top.toLocalIterator()})
     room = 0.1 * (distinct + 1)
 
     base_of = F.log10((F.coalesce(c("n"), F.lit(0)) + 0.1) / (total + room))
@@ -236,13 +237,15 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
         logs = {word: log10((n + 0.1) / (total + room)) for word, n in frequent.value.items()}
         end = log10((texts + 0.1) / (total + room))
         for batch in batches:
-            words, rows = [words_of(t) for t in batch], []
-            for own in words:
-                known = [logs[w] for w in own if w in logs]
-                rare = Counter(w for w in own if w not in logs)
-                rows.append((len(own) + 1, len(known) + (texts > 0), sum(known) + end, 0.0, list(rare), list(rare.values())))
+            rows, scores = [], [np.empty(0)]
+            for group in _groups(words_of(t) for t in batch):
+                scores.append(tree.value.text_scores(group))
+                for own in group:
+                    known = [logs[w] for w in own if w in logs]
+                    rare = Counter(w for w in own if w not in logs)
+                    rows.append((len(own) + 1, len(known) + (texts > 0), sum(known) + end, 0.0, list(rare), list(rare.values())))
             parts = pd.DataFrame(rows, columns=["n_tokens", "n_frequent", "base", "score", "rare", "times"])
-            yield parts.assign(score=tree.value.text_scores(words))
+            yield parts.assign(score=np.concatenate(scores))
 
     parts = stored(docs.select(c(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), read(c(text_col)).alias("part")).select("id", "row", "part.*"), "text-parts")
     rare = parts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("of")).select("row", c("of.rare").alias("word"), "of.times")
