@@ -14,6 +14,8 @@ from datetime import date, datetime, timezone
 class Params:
     # Snapshot as-of date; tenure and cohort age run to this day.
     as_of: date = date(2025, 6, 1)
+    # Later day to which the dated snapshot carries the customer table.
+    dated_snapshot: date = date(2025, 8, 1)
     # The plan everybody is upsold to.
     top_plan: str = "Suite"
     # Net revenue retention: signups before the cutoff form the starting book; expansion is

@@ -36,3 +36,33 @@ def number_within_groups(df: DataFrame, key: str, order: str, range_width: int =
         .withColumn("next_order", F.coalesce(F.lead(order).over(inside), c("_next_first")))
         .drop("_range", "_offset", "_next_first")
     )
+
+
+def exact_quantiles(df: DataFrame, key: str, value: str, shares: dict[str, float], range_width: int) -> DataFrame:
+    """``key`` and one column per entry of ``shares``: exact quantiles of the integer column ``value``.
+
+    Of n values in order, the quantile is the one at position share * (n - 1), interpolated between its
+    neighbours. Values are counted per range first; only the few ranges that hold a wanted position are ordered.
+    """
+    ranged = df.where(c(value).isNotNull()).select(key, value, F.floor(c(value) / F.lit(range_width)).alias("_range"))
+    group = Window.partitionBy(key)
+    ranges = (
+        ranged.groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_before", F.sum("_n").over(group.orderBy("_range")) - c("_n"))
+        .withColumn("_total", F.sum("_n").over(group))
+    )
+    places = []
+    for name, share in shares.items():
+        place = F.lit(share) * (c("_total") - 1)
+        above = place - F.floor(place)
+        for position, weight in ((F.floor(place), 1 - above), (F.floor(place) + 1, above)):
+            places.append(F.struct(F.lit(name).alias("_name"), (position - c("_before")).alias("_position"), weight.alias("_weight")))
+    wanted = ranges.select(key, "_range", "_n", F.inline(F.array(*places))).where("_weight > 0 AND _position >= 0 AND _position < _n").drop("_n")
+    inside = Window.partitionBy(key, "_range").orderBy(value)
+    values = (
+        ranged.join(wanted.select(key, "_range").distinct(), [key, "_range"], "left_semi")
+        .groupBy(key, "_range", value).agg(F.count(F.lit(1)).alias("_same"))
+        .withColumn("_end", F.sum("_same").over(inside))
+    )
+    found = values.join(wanted, [key, "_range"]).where((c("_position") < c("_end")) & (c("_position") >= c("_end") - c("_same")))
+    return found.groupBy(key).agg(*[F.sum(F.when(c("_name") == name, c("_weight") * c(value))).alias(name) for name in shares])

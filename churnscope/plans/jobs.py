@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnscope.config import DEFAULT
 from churnscope.ml import features, rescore, split, training
-from churnscope.operators import accounts, churn, cohorts, model_reports, revenue, rule_scores, usage
+from churnscope.operators import accounts, billing, churn, cohorts, model_reports, revenue, rule_scores, support, usage
 from churnscope.sources import changes, events, snapshot, tickets
 from churnscope.sources.catalog import read_plan_catalog
 from churnscope.sources.snapshot import customers, snapshot_rejects_job
@@ -128,6 +128,22 @@ def mrr_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.mrr_quantiles_approx(_s(spark, data_dir, "plan", "monthly_price", "seats", "churned"))
 
 
+def _billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "monthly_billing")
+
+
+def billed_revenue_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.billed_revenue_movement(_billing(spark, data_dir))
+
+
+def revenue_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.revenue_cohort_retention(read_table(spark, data_dir, "account_snapshot"), _billing(spark, data_dir))
+
+
+def billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.billing_reconciliation(read_table(spark, data_dir, "account_snapshot"), _billing(spark, data_dir))
+
+
 # Account lists
 
 
@@ -215,6 +231,10 @@ def snapshot_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.snapshot_apply_updates(spark, data_dir)
 
 
+def snapshot_as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.snapshot_as_of_date(spark, data_dir)
+
+
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.customer_history_job(spark, data_dir)
 
@@ -233,6 +253,10 @@ def ticket_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.ticket_log_ingest(spark, data_dir)
 
 
+def ticket_resolution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return support.ticket_resolution_report(tickets.read_tickets(spark, data_dir), read_table(spark, data_dir, "account_snapshot"))
+
+
 def usage_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.usage_features_job(spark, data_dir)
 

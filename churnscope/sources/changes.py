@@ -12,6 +12,8 @@ with very many changes is reduced map-side before the shuffle.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -106,6 +108,41 @@ def snapshot_apply_updates(spark: SparkSession, data_dir: str, out_dir: str | No
     return upsert_into_table(spark, path, snapshot, read_changes(spark, data_dir))
 
 
+def snapshot_as_of(snapshot: DataFrame, changes: DataFrame, day: date) -> DataFrame:
+    """The customer snapshot at the start of ``day`` (UTC), with tenure in 30-day months up to that day.
+
+    Changes committed on or after ``day`` are left out, whenever they arrived.
+    """
+    months = F.floor(F.date_diff(F.lit(day), c("signup_date")) / 30)
+    tenure = F.when(c("signup_date").isNotNull(), F.greatest(months, F.lit(1)))
+    then = apply_updates(snapshot, changes.where(c("updated_at") < utc_midnight(day)))
+    return then.withColumn("tenure_months", tenure.cast("long")).select(*SNAPSHOT_COLUMNS)
+
+
+def snapshot_as_of_date(spark: SparkSession, data_dir: str, out_dir: str | None = None, params: Params = DEFAULT) -> DataFrame:
+    """Write the snapshot of the parameters' day beside those of other days and return it."""
+    snapshot = read_table(spark, data_dir, "account_snapshot").distinct()
+    path = f"{table_path(spark, 'dated_snapshots', out_dir, data_dir)}/as_of={params.dated_snapshot}"
+    snapshot_as_of(snapshot, read_changes(spark, data_dir), params.dated_snapshot).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+SNAPSHOT_AS_OF_DATE_SQL = """
+WITH w AS (
+  SELECT * FROM (SELECT DISTINCT * FROM snapshot_updates WHERE updated_at < TIMESTAMPTZ '2025-08-01 00:00:00+00')
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY change_seq DESC) = 1
+),
+s AS (
+  SELECT DISTINCT * FROM account_snapshot WHERE customer_id NOT IN (SELECT customer_id FROM w)
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (change_seq, op, updated_at, batch_id) FROM w WHERE op = 'upsert'
+)
+SELECT * REPLACE (CASE WHEN signup_date IS NOT NULL
+                       THEN greatest(1, CAST(floor((DATE '2025-08-01' - signup_date) / 30.0) AS BIGINT)) END AS tenure_months)
+FROM s
+"""
+
+
 def customer_history(snapshot: DataFrame, changes: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Versioned history: the snapshot record (version 0) then every change in change_seq order.
 

@@ -68,6 +68,14 @@ SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
         ("session_id", _STR),
         ("detail", _STR),
     ],
+    "monthly_billing": [
+        ("line_id", _LONG),
+        ("customer_id", _STR),
+        ("month", _DATE),
+        ("plan", _STR),
+        ("seats", _LONG),
+        ("monthly_price", _LONG),
+    ],
 }
 
 SNAPSHOT_COLUMNS = [name for name, _ in SCHEMAS["account_snapshot"]]

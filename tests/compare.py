@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["plan_catalog", "account_snapshot", "snapshot_updates", "ticket_log", "usage_events"]
+TABLES = ["plan_catalog", "account_snapshot", "snapshot_updates", "ticket_log", "usage_events", "monthly_billing"]
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

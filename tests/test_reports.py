@@ -4,11 +4,14 @@ Each report runs on the sf0.01 tables and on the small table set with nulls, rep
 repeated keys.
 """
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from churnscope.functions.ordered import exact_quantiles
 from churnscope.functions.rules import churn_propensity
 from churnscope.ml import features, split
-from churnscope.operators import accounts, churn, cohorts, revenue, rule_scores, usage
+from churnscope.operators import accounts, billing, churn, cohorts, revenue, rule_scores, support, usage
 from churnscope.plans import jobs
 from churnscope.sources import changes, events, snapshot, tickets
 from compare import assert_same_rows
@@ -52,6 +55,11 @@ REPORTS = {
     "nrr_by_plan": revenue.NRR_BY_PLAN_SQL,
     "gross_retention_by_plan": revenue.GROSS_RETENTION_BY_PLAN_SQL,
     "mrr_change_bridge": revenue.MRR_CHANGE_BRIDGE_SQL,
+    "billed_revenue_movement": billing.BILLED_REVENUE_MOVEMENT_SQL,
+    "revenue_cohort_retention": billing.REVENUE_COHORT_RETENTION_SQL,
+    "billing_reconciliation": billing.BILLING_RECONCILIATION_SQL,
+    "ticket_resolution_report": support.TICKET_RESOLUTION_REPORT_SQL,
+    "snapshot_as_of_date": changes.SNAPSHOT_AS_OF_DATE_SQL,
     "snapshot_load": snapshot.SNAPSHOT_LOAD_SQL,
     "snapshot_rejects": snapshot.SNAPSHOT_REJECTS_SQL,
     "snapshot_apply_updates": changes.SNAPSHOT_APPLY_UPDATES_SQL,
@@ -85,3 +93,49 @@ def test_reports_read_only_their_columns(spark, sf_dir):
 def test_plan_without_a_base_rate_has_no_propensity(spark):
     row = spark.createDataFrame([("Basic", 1, 1, 0, 3)], "plan string, apps_used long, monthly_logins long, support_tickets long, tenure_months long")
     assert row.select(churn_propensity()).first()[0] is None
+
+
+def test_quantiles_are_exact_across_ranges(spark):
+    values = {"a": [5, 1, 1, 30, 12, 99, 7], "b": [4], None: [10, 20]}
+    rows = [(key, v) for key, group in values.items() for v in group]
+    df = spark.createDataFrame([((key,), v) for key, v in rows] + [(("a",), None)], "k struct<name string>, v long")
+    got = {r.k.name: (r.low, r.high) for r in exact_quantiles(df, "k", "v", {"low": 0.25, "high": 0.9}, 10).collect()}
+    assert got.keys() == values.keys()
+    for key, group in values.items():
+        assert got[key] == pytest.approx(tuple(np.quantile(group, [0.25, 0.9])))
+
+
+def test_active_users_are_close_and_read_only_the_window(spark, data_root):
+    for data_set in ("sf0.01", "odd"):
+        approx = jobs.active_users_approx(spark, f"{data_root}/{data_set}")
+        exact = jobs.usage_features(spark, f"{data_root}/{data_set}").select("customer_id", "users_30d")
+        pairs = exact.join(approx, "customer_id").collect()
+        assert len(pairs) == exact.count()
+        assert all(abs(r.active_users - r.users_30d) <= max(1, 0.05 * r.users_30d) for r in pairs)
+    scan = approx._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(event_time" in scan and "LessThan(event_time" in scan
+
+
+def test_delay_quantiles_count_copies_once(spark):
+    rows = [(n, " Login" if n % 2 else "login", f"2025-05-01 00:00:{n:02d}") for n in range(1, 11)]
+    events = spark.createDataFrame(rows + rows[5:], "event_id long, event_type string, at string")
+    events = events.select("event_id", "event_type", F.lit("2025-05-01 00:00:00").cast("timestamp").alias("event_time"), F.col("at").cast("timestamp").alias("ingested_at"))
+    assert [tuple(r) for r in usage.ingest_delay_quantiles_approx(events).collect()] == [("login", 10, 5.0, 9.0, 10.0)]
+
+
+def test_ingested_events_are_stored_with_their_quarantine(spark, data_root, tmp_path):
+    raw = events.read_events(spark, f"{data_root}/odd")
+    events.usage_events_ingest(spark, f"{data_root}/odd", str(tmp_path))
+    unnamed = raw.where("customer_id IS NULL").select("event_id").distinct().count()
+    assert spark.read.parquet(f"{tmp_path}/usage_events_quarantine").count() == unnamed
+    assert spark.read.parquet(f"{tmp_path}/usage_events_clean").count() == raw.select("event_id").distinct().count() - unnamed
+
+
+def test_billed_revenue_of_one_customer(spark):
+    lines = [(1, "2025-01-01", 10), (2, "2025-02-01", 10), (2, "2025-02-01", 10), (3, "2025-02-01", 5), (4, "2025-04-01", 8)]
+    lines = spark.createDataFrame(lines, "line_id long, month string, monthly_price long").selectExpr(
+        "line_id", "'a' AS customer_id", "CAST(month AS date) AS month", "1L AS seats", "monthly_price"
+    )
+    moves = [tuple(r)[1:] for r in billing.billed_revenue_movement(lines).collect()]
+    # opening, new, reactivated, expansion, contraction, churned, closing
+    assert moves == [(0, 10, 0, 0, 0, 0, 10), (10, 0, 0, 5, 0, 0, 15), (15, 0, 0, 0, 0, 15, 0), (0, 0, 8, 0, 0, 0, 8)]
