@@ -4,7 +4,7 @@ Scores are first reduced to one row per (group, distinct score) with positive an
 a score shared by many customers costs one row. ROC needs, for every distinct score, the counts at or
 above it, which is a running total in score order. A single window over all distinct scores would put
 them in one task, so the running total is taken in two levels: scores fall into ``buckets`` equal-width
-value buckets per group; bucket totals (at most ``buckets`` rows per group) get their running offsets,
+buckets of the score's range; bucket totals (at most ``buckets`` rows per group) get their running offsets,
 and a window partitioned by (group, bucket) finishes the running total inside each bucket.
 
 AUC is the probability that a random positive outscores a random negative, ties counting one half:
@@ -36,30 +36,25 @@ def score_counts(df: DataFrame, score: str, label: str, by: list[str] | None = N
     )
 
 
-def running_counts_desc(counts: DataFrame, by: list[str], buckets: int = 1024) -> DataFrame:
+def running_counts_desc(counts: DataFrame, by: list[str], top: float, buckets: int = 1024) -> DataFrame:
     """Add cum_pos / cum_neg = counts with score >= this score, per group, in two distributed levels.
 
-    Also adds the group's totals ``total_pos`` and ``total_neg``.
+    Also adds the group's totals ``total_pos`` and ``total_neg``. Scores are expected between 0 and ``top``;
+    others fall into the outermost buckets, which keeps the result right.
     """
     counts, keys = _with_group(counts, by)
-    stats = counts.groupBy(*keys).agg(
-        F.min("score").alias("_lo"),
-        F.max("score").alias("_hi"),
-        F.sum("pos").alias("total_pos"),
-        F.sum("neg").alias("total_neg"),
-    )
-    span = c("_hi") - c("_lo")
-    bucket = F.when(span == 0, F.lit(0)).otherwise(
-        F.least(F.floor((c("score") - c("_lo")) / span * buckets), F.lit(buckets - 1))
-    )
-    tagged = counts.join(stats, on=keys).withColumn("_bucket", bucket.cast("int")).drop("_lo", "_hi")
+    place = F.floor(c("score") / F.lit(float(top)) * buckets)
+    tagged = counts.withColumn("_bucket", F.greatest(F.least(place, F.lit(buckets - 1)), F.lit(0)).cast("int"))
     per_bucket = tagged.groupBy(*keys, "_bucket").agg(F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
-    before = Window.partitionBy(*keys).orderBy(c("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*keys)
+    before = group.orderBy(c("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         *keys,
         "_bucket",
         F.coalesce(F.sum("_bpos").over(before), F.lit(0)).alias("_pos_before"),
         F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_neg_before"),
+        F.sum("_bpos").over(group).alias("total_pos"),
+        F.sum("_bneg").over(group).alias("total_neg"),
     )
     inside = (
         Window.partitionBy(*keys, "_bucket")
@@ -75,9 +70,9 @@ def running_counts_desc(counts: DataFrame, by: list[str], buckets: int = 1024) -
     return out if by else out.drop("_group")
 
 
-def roc_points(counts: DataFrame, by: list[str], buckets: int = 1024) -> DataFrame:
+def roc_points(counts: DataFrame, by: list[str], top: float, buckets: int = 1024) -> DataFrame:
     """(by..., threshold, fpr, tpr): one row per distinct score plus the (null, 0, 0) origin per group."""
-    running = running_counts_desc(counts, by, buckets)
+    running = running_counts_desc(counts, by, top, buckets)
     keyed, keys = _with_group(running, by)
     pts = keyed.select(
         *keys,
@@ -96,9 +91,9 @@ def roc_points(counts: DataFrame, by: list[str], buckets: int = 1024) -> DataFra
     return out if by else out.drop("_group")
 
 
-def auc_from_counts(counts: DataFrame, by: list[str], buckets: int = 1024) -> DataFrame:
+def auc_from_counts(counts: DataFrame, by: list[str], top: float, buckets: int = 1024) -> DataFrame:
     """(by..., positives, negatives, auc) with ties counting one half; auc is null when a class is empty."""
-    running = running_counts_desc(counts, by, buckets)
+    running = running_counts_desc(counts, by, top, buckets)
     keyed, keys = _with_group(running, by)
     agg = keyed.groupBy(*keys).agg(
         F.sum("pos").alias("positives"),

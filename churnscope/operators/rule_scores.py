@@ -114,7 +114,7 @@ def _score_populations(scored: DataFrame) -> DataFrame:
 def rule_score_auc(s: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """AUC of the rule churn score vs churned and of the rule upsell score vs the stored upsell flag."""
     pops = _score_populations(with_rule_scores(s, params))
-    return ev.auc_from_counts(ev.score_counts(pops, "score", "label", ["model"]), ["model"]).orderBy("model")
+    return ev.auc_from_counts(ev.score_counts(pops, "score", "label", ["model"]), ["model"], top=100).orderBy("model")
 
 
 RULE_SCORE_AUC_SQL = f"""
@@ -139,7 +139,7 @@ FROM r GROUP BY model
 def rule_score_roc(s: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """ROC points (model, threshold, fpr, tpr) of both rule scores."""
     pops = _score_populations(with_rule_scores(s, params))
-    return ev.roc_points(ev.score_counts(pops, "score", "label", ["model"]), ["model"]).orderBy(
+    return ev.roc_points(ev.score_counts(pops, "score", "label", ["model"]), ["model"], top=100).orderBy(
         "model", c("threshold").desc_nulls_first()
     )
 

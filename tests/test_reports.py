@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnscope.functions import evaluation
 from churnscope.functions.ordered import exact_quantiles
 from churnscope.functions.rules import churn_propensity
 from churnscope.ml import features, split
@@ -139,3 +140,17 @@ def test_billed_revenue_of_one_customer(spark):
     moves = [tuple(r)[1:] for r in billing.billed_revenue_movement(lines).collect()]
     # opening, new, reactivated, expansion, contraction, churned, closing
     assert moves == [(0, 10, 0, 0, 0, 0, 10), (10, 0, 0, 5, 0, 0, 15), (15, 0, 0, 0, 0, 15, 0), (0, 0, 8, 0, 0, 0, 8)]
+
+
+def test_auc_needs_no_join_of_all_scores(spark):
+    rows = [(0.9, 1), (0.8, 0), (0.8, 1), (0.3, 0), (1.5, 1), (-0.5, 0)]
+    counts = evaluation.score_counts(spark.createDataFrame(rows, "s double, y int"), "s", "y")
+    result = evaluation.auc_from_counts(counts, [], top=1)
+    assert tuple(result.first()) == (3, 3, pytest.approx(8.5 / 9))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = evaluation.auc_from_counts(counts, [], top=1)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
