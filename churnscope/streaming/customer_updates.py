@@ -7,9 +7,11 @@ leave tombstones) and rewritten with dynamic partition overwrite, so a small bat
 part of a large table.
 
 Stops and restarts are safe: progress lives in the stream checkpoint, and the merge is idempotent (a
-change whose change_seq is not above the customer's last applied one changes nothing), so a batch
-replayed after a failure, even one whose write was half done, leaves the same table. Arrival order
-does not matter for the result, because the winner is chosen by change_seq.
+change whose change_seq is not above the customer's last applied one changes nothing), so a replayed
+batch leaves the same table. Arrival order does not matter for the result, because the winner is chosen
+by change_seq. One gap remains: Parquet folders are not replaced atomically, so a process killed while
+Spark moves rewritten buckets into place can lose a bucket; rebuild the table from the snapshot and the
+feed then.
 """
 
 from __future__ import annotations
@@ -58,8 +60,9 @@ def ensure_table(spark: SparkSession, path: str, snapshot: DataFrame, buckets: i
 def apply_batch(spark: SparkSession, path: str, changes: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one micro-batch of changes into the buckets of the table it touches."""
     changes = changes.dropDuplicates(["change_seq"])
-    touched = changes.select(bucket_of(c("customer_id"), buckets).alias("bucket")).distinct()
-    current = spark.read.parquet(path).join(touched, on="bucket", how="left_semi").drop("bucket")
+    # at most ``buckets`` numbers; as literals they keep the other partitions out of the scan
+    touched = [r.bucket for r in changes.select(bucket_of(c("customer_id"), buckets).alias("bucket")).distinct().collect()]
+    current = spark.read.parquet(path).where(c("bucket").isin(touched)).drop("bucket")
     merged = merge_changes(current, changes).withColumn("bucket", bucket_of(c("customer_id"), buckets))
     # The rewrite replaces files this plan reads, so the merged rows are first saved to the checkpoint folder.
     _write_buckets(merged.checkpoint(eager=True), path)

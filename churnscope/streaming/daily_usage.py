@@ -73,9 +73,11 @@ def apply_batch(spark: SparkSession, events_path: str, daily_path: str, batch: D
         .filter(c("customer_id").isNotNull())
         .withColumn("event_month", F.trunc("event_date", "month"))
     )
+    # one value per calendar month; as literals they keep the other partitions out of the scans
+    months = [r.month for r in batch.select(F.trunc(utc_date(c("event_time")), "month").alias("month")).distinct().collect()]
     stored = _stored_events(spark, events_path)
     if stored is not None:
-        earlier = stored.filter(c("batch") < batch_id).select("event_month", "event_id")
+        earlier = stored.filter(c("event_month").isin(months) & (c("batch") < batch_id)).select("event_month", "event_id")
         fresh = fresh.join(earlier, on=["event_month", "event_id"], how="left_anti")
     (
         fresh.withColumn("batch", F.lit(batch_id).cast("long"))
@@ -84,8 +86,7 @@ def apply_batch(spark: SparkSession, events_path: str, daily_path: str, batch: D
         .partitionBy("event_month", "batch")
         .parquet(events_path)
     )
-    months = batch.select(F.trunc(utc_date(c("event_time")), "month").alias("event_month")).distinct()
-    recount = daily_counts(_stored_events(spark, events_path).join(months, on="event_month", how="left_semi"))
+    recount = daily_counts(_stored_events(spark, events_path).filter(c("event_month").isin(months)))
     (
         recount.withColumn("event_month", F.trunc("event_date", "month"))
         .select(*DAILY_COLUMNS, "event_month")
