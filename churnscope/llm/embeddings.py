@@ -4,7 +4,8 @@ Each vector is described by its nearest reference points (pivots), nearest first
 in almost the same order, so they share several of the first ones. The inverted lists hold the vectors by
 every group of pivots they have among their nearest, so meeting in a list means sharing that many pivots, and
 only vectors that meet are compared, by their exact cosine. Every vector is indexed; only the pivots are a
-sample.
+sample. No two pivots are close to each other: pivots inside a large group of near copies would all be about
+as near to each of its members, and their order would say nothing.
 
 Equal vectors are merged before the search and counted with their number. Long lists are cut into tiles and
 compared tile by tile, each pair of tiles in a task of its own.
@@ -46,6 +47,36 @@ def _units(rows: list[bytes]) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def choose_pivots(distinct: DataFrame, n_pivots: int, apart: float) -> dict[int, np.ndarray]:
+    """Up to ``n_pivots`` unit vectors by number of dimensions, every two with a cosine below ``apart``.
+
+    Vectors are tried in the order of their hashes. Those too close to a chosen pivot are left out of the next
+    sample, so a group of any size takes one pivot and the search ends when no other vector is left.
+    """
+    chosen: dict[int, np.ndarray] = {}
+
+    def far(rows: list[bytes]) -> np.ndarray:
+        reference = chosen.get(len(rows[0]) // 8)
+        return np.ones(len(rows), bool) if reference is None else (_units(rows) @ reference.T).max(1) < apart
+
+    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, part in batch.groupby(batch["vector"].map(len)):
+                yield part[far(list(part["vector"]))]
+
+    left = distinct.select("vector")
+    while sum(map(len, chosen.values())) < n_pivots:
+        sample = left.orderBy(F.xxhash64("vector"), "vector").limit(4 * n_pivots).collect()
+        for vector in (bytes(r.vector) for r in sample):
+            if sum(map(len, chosen.values())) < n_pivots and far([vector])[0]:
+                size = len(vector) // 8
+                chosen[size] = np.concatenate([chosen.get(size, np.empty((0, size))), _units([vector])])
+        if len(sample) < 4 * n_pivots:
+            break
+        left = distinct.select("vector").mapInPandas(others, "vector binary")
+    return chosen
+
+
 def _posted(distinct: DataFrame, pivots: Broadcast, nearest: int, shared: int) -> DataFrame:
     """One row per vector and list: the list's pivots, and the vector's nearest pivots in ascending order."""
 
@@ -100,6 +131,7 @@ def near_duplicates(
     label_col: str = "label",
     min_cosine: float = 0.98,
     n_pivots: int = 128,
+    pivots_apart: float = 0.9,
     nearest: int = 8,
     shared: int = 2,
     tile_rows: int = 1000,
@@ -107,14 +139,13 @@ def near_duplicates(
     """``id_col, n_links, component_id``: links of each vector and the smallest id it reaches over links.
 
     Vectors link when their labels are equal and their cosine in double precision is at least ``min_cosine``.
-    The index finds pairs that share ``shared`` of their ``nearest`` pivots; pivots are ``n_pivots`` vectors
-    with the smallest hash. Vectors that are null, zero, or hold null or non-finite components, and those
+    The index finds pairs that share ``shared`` of their ``nearest`` pivots; pivots are the ``n_pivots`` vectors
+    with the smallest hash whose cosine to one another is below ``pivots_apart``. Vectors that are null, zero, or hold null or non-finite components, and those
     without a label, link with nothing. Repeated rows of one id count as separate vectors.
     """
     usable = stored(_usable(vectors, id_col, vector_col, label_col), "vectors")
     distinct = stored(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    sample = [bytes(r.vector) for r in distinct.orderBy(F.xxhash64("vector"), "vector").select("vector").limit(n_pivots).collect()]
-    pivots = {size // 8: _units([v for v in sample if len(v) == size]) for size in {len(v) for v in sample}}
+    pivots = choose_pivots(distinct, n_pivots, pivots_apart)
     posted = stored(_posted(distinct.select("id", "label", "vector", "copies"), vectors.sparkSession.sparkContext.broadcast(pivots), nearest, shared), "pivot-lists")
 
     lists = ["label", "list", F.length("vector").alias("size")]

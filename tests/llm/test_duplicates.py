@@ -88,6 +88,17 @@ def test_vectors_against_all_pairs(spark):
     assert all(got[k] == (0, k) for k in (*range(1000, 1005), 2000))
 
 
+def test_links_inside_a_large_group_of_near_vectors_are_found(spark):
+    rng = np.random.default_rng(9)
+    group = rng.normal(size=64) + rng.normal(size=(300, 64)) * 0.13
+    x = np.concatenate([group, rng.normal(size=(600, 64))])
+    table = spark.createDataFrame([(k, v, 1) for k, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label int")
+    found = sum(r.n_links for r in embeddings.near_duplicates(table).collect())
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    true = (x @ x.T >= 0.98).sum() - len(x)
+    assert true > 80_000 and true * 0.9 <= found <= true
+
+
 def test_compact_windows_are_all_maximal_ranges():
     rng = np.random.default_rng(1)
     for turn in range(100):
