@@ -28,12 +28,18 @@ PATTERNS = {
     r"|(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[0-9A-Za-z_/+-]{12,}+)",
     "ip": rf"(?<![0-9A-Za-z.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9A-Za-z]|\.[0-9])",
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ -]?)?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9A-Za-z])"
-    r"|\+[0-9]{1,3}[ -][0-9]{3}[ -][0-9]{3}[ -][0-9]{4}(?![0-9A-Za-z])",
+    r"|\+[0-9]{1,3}[ -][0-9]{3}[ -][0-9]{3}[ -][0-9]{4}(?![0-9A-Za-z])"
+    r"|(?<![0-9A-Za-z.+-])(?:1[ .-])?(?:[0-9]{3}-[0-9]{3}-|[0-9]{3}\.[0-9]{3}\.|[0-9]{3} [0-9]{3} )[0-9]{4}(?![0-9A-Za-z]|[.-][0-9])"
+    r"|(?<![0-9A-Za-z])\+[1-9](?:[0-9]{0,2}[ .-](?:[0-9](?:[ .-][0-9]{2}){4}|\(?[0-9]{1,5}\)?[ .-](?:[0-9]{3,4}[ .-][0-9]{3,4}|[0-9]{4,7}))|[0-9]{7,14})(?![0-9A-Za-z])",
     "ssn": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
-    "date": r"(?<![0-9A-Za-z-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9A-Za-z-])",
-    "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:-[0-9]{4}){3}|[0-9]{4}(?: [0-9]{4}){3})(?![0-9A-Za-z])",
+    "date": r"(?<![0-9A-Za-z-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?!(?!T[0-9]{2}:)[0-9A-Za-z-])"
+    r"|(?<![0-9A-Za-z/.-])(?:[0-9]{2}/[0-9]{2}/|[0-9]{2}\.[0-9]{2}\.)(?:19|20)[0-9]{2}(?![0-9A-Za-z/-]|\.[0-9])",
+    "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:-[0-9]{4}){3}|[0-9]{4}(?: [0-9]{4}){3}"
+    r"|[0-9]{4}-[0-9]{6}-[0-9]{5}|[0-9]{4} [0-9]{6} [0-9]{5})(?![0-9A-Za-z])",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Country code at the start of an international number.
+COUNTRY = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 FIRST_DAY, DAYS = "1900-01-01", (319, 229)  # 319 * 229 days reach to 2099-12-31
 
 
@@ -104,9 +110,10 @@ def _card(value: Column, key: str, undo: bool) -> Column:
 
 
 def _phone(value: Column, key: str, undo: bool) -> Column:
+    """The country code stays, so a number gets the same pseudonym in every layout that names its country."""
     digits = _digits(value)
-    country = F.substr(digits, F.lit(1), F.length(digits) - 10)
-    return _refilled(value, F.concat(country, _permuted_digits(F.right(digits, F.lit(10)), key, "phone", undo)))
+    country = F.when(value.startswith("+"), F.regexp_extract(digits, COUNTRY, 0)).otherwise(F.substr(digits, F.lit(1), F.length(digits) - 10))
+    return _refilled(value, F.concat(country, _permuted_digits(F.substr(digits, F.length(country) + 1), key, "phone", undo)))
 
 
 def _ssn(value: Column, key: str, undo: bool) -> Column:
@@ -129,9 +136,11 @@ def _ip(value: Column, key: str, undo: bool) -> Column:
 
 
 def _date(value: Column, key: str, undo: bool) -> Column:
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
+    """Year, month, day with hyphens; month, day, year with slashes; day, month, year with dots."""
+    by_layout = lambda of: F.when(value.contains("/"), of("MM/dd/yyyy")).when(value.contains("."), of("dd.MM.yyyy")).otherwise(of("yyyy-MM-dd"))
+    day = F.datediff(by_layout(lambda layout: F.try_to_date(value, layout)), F.lit(FIRST_DAY).cast("date"))
     new = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted(day.cast("long"), *DAYS, key, "date", undo).cast("int"))
-    return F.when(day.isNull(), value).otherwise(new.cast("string"))
+    return F.when(day.isNull(), value).otherwise(by_layout(lambda layout: F.date_format(new, layout)))
 
 
 def _email(value: Column, key: str) -> Column:

@@ -38,7 +38,9 @@ def test_no_benchmark_no_overlap(spark, documents):
 
 # Made-up personal data: none of these values belongs to anyone.
 VALID = ["4111111111111111", "5500-0000-0000-0004", "+1 (437) 555-0689", "42.144.35.254", "123-45-6789", "2024-02-29"]
-INVALID = ["4111111111111112", "2023-02-30", "999.1.1.1", "000-12-3456", "version 2.0"]
+VALID += ["555-123-4567", "555.123.4567", "+15551234567", "+49 30 1234567", "+44 20 7946 0958", "+33 1 23 45 67 89"]
+VALID += ["12/31/1999", "31.12.1999", "1999-12-31T10:00:00", "3782 822463 10005"]
+INVALID = ["3782 822463 10006", "02/30/2023", "31.11.1999", "4111111111111112", "2023-02-30", "999.1.1.1", "000-12-3456", "version 2.0"]
 
 
 def test_pseudonyms_keep_format_and_links_and_can_be_undone(documents):
