@@ -82,7 +82,7 @@ def _groups(texts: Iterable[list[bytes]]) -> Iterator[list[list[bytes]]]:
         yield group
 
 
-def kept_contexts(grams: DataFrame, max_contexts: int, min_divergence: float) -> DataFrame:
+def kept_contexts(grams: DataFrame, min_divergence: float) -> DataFrame:
     """``depth, context, symbols, counts`` of the contexts worth keeping.
 
     The divergence of a context is the information, in nats over all its occurrences, that is lost when the
@@ -106,8 +106,6 @@ def kept_contexts(grams: DataFrame, max_contexts: int, min_divergence: float) ->
         .groupBy("depth", "context")
         .agg(F.sum(c("n") * F.log(c("share") / c("expected"))).alias("gain"))
         .where(c("gain") >= min_divergence)
-        .orderBy(F.desc("gain"), "depth", "context")
-        .limit(max_contexts)
     )
     chosen = gains.select("depth", "context").union(shares.where("depth = 0").select("depth", "context").distinct())
     symbol = c("gram").bitwiseAND(F.lit(255)).cast("int")
@@ -189,9 +187,9 @@ def build_tree(contexts: list[tuple[bytes, list[int], list[int]]]) -> SuffixTree
     return SuffixTree(classes, (following * width).reshape(-1), np.log10(share).reshape(-1))
 
 
-def fit(docs: DataFrame, text_col: str = "text", max_contexts: int = 40_000, min_divergence: float = 10.0) -> SuffixTree:
-    """Fit on all texts of ``docs``; ``max_contexts`` bounds the model's size, not what it is fitted on."""
-    rows = kept_contexts(gram_counts(docs, text_col), max_contexts, min_divergence).collect()
+def fit(docs: DataFrame, text_col: str = "text", min_divergence: float = 10.0) -> SuffixTree:
+    """Fit on all texts of ``docs``; every context whose divergence reaches ``min_divergence`` is kept."""
+    rows = kept_contexts(gram_counts(docs, text_col), min_divergence).collect()
     return build_tree([(r.context.to_bytes(DEPTH, "big")[DEPTH - r.depth :], r.symbols, r.counts) for r in sorted(rows)])
 
 

@@ -134,6 +134,13 @@ def test_each_state_shares_out_one(documents, prose):
     assert np.allclose(share[:, 1:].sum(1) + share[:, 0] * (257 - width), 1.0, atol=1e-4)
 
 
+def test_every_context_that_diverges_enough_is_kept(documents):
+    letters = np.random.default_rng(4).integers(97, 123, 60_000).astype(np.uint8).tobytes().decode()
+    tree = scoring.fit(documents(letters), min_divergence=-1.0)
+    runs = {letters[k : k + n] for n in range(1, scoring.DEPTH + 1) for k in range(len(letters) - n)}
+    assert len(tree.following) // (tree.classes.max() + 1) > len(runs) > 100_000
+
+
 def test_without_training_texts_bytes_are_equally_likely(documents):
     row = scoring.score(documents("ab"), documents().limit(0)).where("doc_id = 0").first()
     assert math.isclose(row.score, 4 * math.log10(1 / 256), rel_tol=1e-5) and row.n_known == 0
