@@ -5,8 +5,7 @@ with the plan matched to the catalogue as in the snapshot. Features use the cate
 training run, extended for values training never saw, and the stored pipelines score them unchanged:
 nothing is refitted. The new scores replace the customers' rows in the table of current scores (or add
 rows for new customers), which starts as a copy of the training run's scored table. That table itself
-stays as it is, so reports on the models do not change. The merged table is checkpointed before it
-replaces the stored one, because a table cannot be overwritten while the same job reads it.
+stays as it is, so reports on the models do not change.
 """
 
 from __future__ import annotations
@@ -17,10 +16,10 @@ from pyspark.sql import functions as F
 from churnscope.config import DEFAULT, Params
 from churnscope.ml import models as m
 from churnscope.ml.features import extend_codes, materialised_codes, with_features
-from churnscope.ml.training import Trained, stored_file
-from churnscope.session import checkpoint_dir
+from churnscope.ml.training import Trained
 from churnscope.sources.catalog import with_catalog_plan
 from churnscope.sources.changes import latest_changes
+from churnscope.sources.stored import read_stored, store
 from churnscope.sources.tables import RECORD_COLUMNS
 
 c = F.col
@@ -48,13 +47,12 @@ def rescore(spark: SparkSession, run: Trained, changes: DataFrame, catalog: Data
 
 def current_scores(spark: SparkSession, run: Trained) -> DataFrame:
     """The latest score of every customer: as trained, with all rescored customers since."""
-    files, written = stored_file(spark, f"{run.current_scores_path}/_SUCCESS")
-    return spark.read.parquet(run.current_scores_path) if files.exists(written) else run.scored(spark)
+    current = read_stored(spark, run.current_scores_path)
+    return run.scored(spark) if current is None else current
 
 
 def upsert_scores(spark: SparkSession, run: Trained, rescored: DataFrame) -> None:
     """Replace or add the rescored customers' rows in the table of current scores."""
-    checkpoint_dir(spark)
     current = current_scores(spark, run)
     previous_split = current.select("customer_id", c("is_test").alias("_was_test"))
     fresh = (
@@ -63,14 +61,13 @@ def upsert_scores(spark: SparkSession, run: Trained, rescored: DataFrame) -> Non
         .select(*current.columns)
     )
     kept = current.join(rescored.select("customer_id"), on="customer_id", how="left_anti")
-    merged = kept.unionByName(fresh).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(run.current_scores_path)
+    store(kept.unionByName(fresh), run.current_scores_path)
 
 
 def rescore_changed_customers(
     spark: SparkSession, run: Trained, changes: DataFrame, catalog: DataFrame, params: Params = DEFAULT
 ) -> DataFrame:
     """Score the changed customers with the stored models, upsert them and return their scores."""
-    rescored = rescore(spark, run, changes, catalog, params).checkpoint(eager=True)
+    rescored = store(rescore(spark, run, changes, catalog, params), f"{run.folder}/rescored_customers")
     upsert_scores(spark, run, rescored)
     return rescored.select(*RESCORED_COLUMNS)

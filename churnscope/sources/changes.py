@@ -16,16 +16,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from churnscope.config import DEFAULT, Params
 from churnscope.functions.ordered import number_within_groups
 from churnscope.functions.times import utc_midnight
-from churnscope.session import checkpoint_dir, table_path
-from churnscope.sources.tables import RECORD_COLUMNS, SNAPSHOT_COLUMNS, read_table
+from churnscope.session import table_path
+from churnscope.sources.stored import buckets_in, read_buckets, source_of, state_of_files, store, store_buckets
+from churnscope.sources.tables import RECORD_COLUMNS, SNAPSHOT_COLUMNS, read_table, struct_type, table_location
 
 c = F.col
 TABLE_COLUMNS = [*SNAPSHOT_COLUMNS, "last_change_seq"]
+TABLE_SCHEMA = T.StructType(struct_type("account_snapshot").fields).add("last_change_seq", "long").add("deleted", "boolean")
+# Parts of the maintained table; a batch of changes rewrites only those that it touches.
+BUCKETS = 64
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,33 +83,35 @@ def apply_updates(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return visible(merge_changes(initial_table(snapshot), changes))
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def start_table(path: str, snapshot: DataFrame, source: str = "", buckets: int = BUCKETS) -> None:
+    """Write the maintained customer table anew from ``snapshot``, before any change."""
+    store_buckets(initial_table(snapshot), path, "customer_id", buckets, buckets_in(snapshot, "customer_id", buckets), source, fresh=True)
 
 
-def upsert_into_table(spark: SparkSession, path: str, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge ``changes`` into the customer table stored at ``path`` (created from ``snapshot`` if absent).
+def upsert_into_table(spark: SparkSession, path: str, changes: DataFrame, buckets: int = BUCKETS) -> None:
+    """Merge ``changes`` into the customer table stored at ``path``, rewriting only the buckets they touch."""
+    touched = buckets_in(changes, "customer_id", buckets)
+    if touched:
+        merged = merge_changes(read_buckets(spark, path, TABLE_SCHEMA, touched), changes)
+        store_buckets(merged, path, "customer_id", buckets, touched, source_of(spark, path) or "")
 
-    The merged table is checkpointed to the shared checkpoint folder before it replaces the stored
-    one, because a table cannot be overwritten while the same job still reads it. Returns the
-    visible table.
-    """
-    checkpoint_dir(spark)
-    current = _read_if_exists(spark, path)
-    base = initial_table(snapshot) if current is None else current
-    merged = merge_changes(base, changes).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return visible(spark.read.parquet(path))
+
+def customer_table(spark: SparkSession, path: str) -> DataFrame:
+    """The maintained customer table as users see it (deleted customers hidden)."""
+    return visible(read_buckets(spark, path, TABLE_SCHEMA))
 
 
 def snapshot_apply_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the change feed into the maintained customer table and return it."""
-    snapshot = read_table(spark, data_dir, "account_snapshot").distinct()
+    """Upsert the change feed into the maintained customer table and return it.
+
+    The table starts from the customer export. A new export in its place starts the table anew.
+    """
     path = table_path(spark, "customer_table", out_dir, data_dir)
-    return upsert_into_table(spark, path, snapshot, read_changes(spark, data_dir))
+    export = state_of_files(spark, table_location(data_dir, "account_snapshot"))
+    if source_of(spark, path) != export:
+        start_table(path, read_table(spark, data_dir, "account_snapshot").distinct(), export)
+    upsert_into_table(spark, path, read_changes(spark, data_dir))
+    return customer_table(spark, path)
 
 
 def snapshot_as_of(snapshot: DataFrame, changes: DataFrame, day: date) -> DataFrame:
@@ -123,8 +129,7 @@ def snapshot_as_of_date(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write the snapshot of the parameters' day beside those of other days and return it."""
     snapshot = read_table(spark, data_dir, "account_snapshot").distinct()
     path = f"{table_path(spark, 'dated_snapshots', out_dir, data_dir)}/as_of={params.dated_snapshot}"
-    snapshot_as_of(snapshot, read_changes(spark, data_dir), params.dated_snapshot).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return store(snapshot_as_of(snapshot, read_changes(spark, data_dir), params.dated_snapshot), path)
 
 
 SNAPSHOT_AS_OF_DATE_SQL = """
@@ -195,9 +200,7 @@ def customer_history_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write the history table (replacing it, so a rerun adds no versions) and return it."""
     snapshot = read_table(spark, data_dir, "account_snapshot").distinct()
     history = customer_history(snapshot, read_changes(spark, data_dir))
-    path = table_path(spark, "customer_history", out_dir, data_dir)
-    history.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return store(history, table_path(spark, "customer_history", out_dir, data_dir))
 
 
 SNAPSHOT_APPLY_UPDATES_SQL = """

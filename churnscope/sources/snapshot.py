@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.rules import any_true
 from churnscope.session import table_path
 from churnscope.sources.catalog import read_plan_catalog, with_catalog_plan
+from churnscope.sources.stored import store
 from churnscope.sources.tables import SNAPSHOT_COLUMNS, read_table
 
 # The clean snapshot in SQL (DuckDB dialect), over views named like the input tables. Reports that
@@ -66,19 +67,16 @@ def quarantined(labelled: DataFrame) -> DataFrame:
 def snapshot_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the raw export, write the clean snapshot and its quarantine, return the clean table.
 
-    Both outputs are overwritten, so a rerun replaces them without duplicates.
+    Both outputs are replaced, so a rerun leaves no duplicates.
     """
     raw = read_raw_snapshot(spark, data_dir)
     labelled = labelled_snapshot(raw, read_plan_catalog(spark, data_dir)).persist()
     try:
-        clean_path = table_path(spark, "customer_snapshot", out_dir, data_dir)
-        quarantine_path = table_path(spark, "customer_snapshot_quarantine", out_dir, data_dir)
+        store(quarantined(labelled), table_path(spark, "customer_snapshot_quarantine", out_dir, data_dir))
         clean = labelled.filter(F.col("_catalog_plan").isNotNull()).withColumn("plan", F.col("_catalog_plan"))
-        clean.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(clean_path)
-        quarantined(labelled).write.mode("overwrite").parquet(quarantine_path)
+        return store(clean.select(*SNAPSHOT_COLUMNS), table_path(spark, "customer_snapshot", out_dir, data_dir))
     finally:
         labelled.unpersist()
-    return spark.read.parquet(clean_path)
 
 
 # Rule checks on the raw export; each rule is (name, condition, offending value).

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.times import seconds_between
 from churnscope.session import table_path
+from churnscope.sources.stored import store
 from churnscope.sources.tables import read_table
 
 c = F.col
@@ -49,11 +50,9 @@ def ticket_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     tickets = read_tickets(spark, data_dir)
     snapshot_ids = read_table(spark, data_dir, "account_snapshot").select("customer_id")
     clean = clean_tickets(tickets, snapshot_ids)
-    clean_path = table_path(spark, "tickets_clean", out_dir, data_dir)
-    clean.write.mode("overwrite").parquet(clean_path)
-    stored = spark.read.parquet(clean_path)
+    stored = store(clean, table_path(spark, "tickets_clean", out_dir, data_dir))
     invalid = tickets.filter(c("closed_at") < c("opened_at")).select("ticket_id", "customer_id", "opened_at", "closed_at")
-    invalid.write.mode("overwrite").parquet(table_path(spark, "tickets_closed_before_opened", out_dir, data_dir))
+    store(invalid, table_path(spark, "tickets_closed_before_opened", out_dir, data_dir))
     return stored
 
 

@@ -1,72 +1,25 @@
 """The change feed applied to the customer table as a Structured Streaming job.
 
 New feed files landing in a folder are read as a stream. Each micro-batch goes through ``foreachBatch``
-into a customer table that is partitioned by a hash bucket of ``customer_id``: only the buckets the
+into the maintained customer table, which is cut into hash buckets of ``customer_id``: only the buckets the
 batch touches are read, merged with the same rule as the batch merge (largest change_seq wins, deletes
-leave tombstones) and rewritten with dynamic partition overwrite, so a small batch rewrites a small
-part of a large table.
+leave tombstones) and rewritten, so a small batch rewrites a small part of a large table.
 
-Stops and restarts are safe: progress lives in the stream checkpoint, and the merge is idempotent (a
-change whose change_seq is not above the customer's last applied one changes nothing), so a replayed
-batch leaves the same table. Arrival order does not matter for the result, because the winner is chosen
-by change_seq. One gap remains: Parquet folders are not replaced atomically, so a process killed while
-Spark moves rewritten buckets into place can lose a bucket; rebuild the table from the snapshot and the
-feed then.
+Stops, restarts and kills are safe: progress lives in the stream checkpoint, a batch is switched on as a whole
+after it is written, and the merge is idempotent (a change whose change_seq is not above the customer's last
+applied one changes nothing), so a replayed batch leaves the same table. Arrival order does not matter for the
+result, because the winner is chosen by change_seq.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from churnscope.session import checkpoint_dir
-from churnscope.sources.changes import initial_table, merge_changes, visible
+from churnscope.sources.changes import BUCKETS, start_table, upsert_into_table
+from churnscope.sources.stored import source_of
 from churnscope.sources.tables import struct_type
 
-c = F.col
-
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _write_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
-def ensure_table(spark: SparkSession, path: str, snapshot: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create the bucketed customer table from ``snapshot`` unless it already exists."""
-    if _read_table(spark, path) is None:
-        table = initial_table(snapshot).withColumn("bucket", bucket_of(c("customer_id"), buckets))
-        _write_buckets(table, path)
-
-
-def apply_batch(spark: SparkSession, path: str, changes: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one micro-batch of changes into the buckets of the table it touches."""
-    changes = changes.dropDuplicates(["change_seq"])
-    # at most ``buckets`` numbers; as literals they keep the other partitions out of the scan
-    touched = [r.bucket for r in changes.select(bucket_of(c("customer_id"), buckets).alias("bucket")).distinct().collect()]
-    current = spark.read.parquet(path).where(c("bucket").isin(touched)).drop("bucket")
-    merged = merge_changes(current, changes).withColumn("bucket", bucket_of(c("customer_id"), buckets))
-    # The rewrite replaces files this plan reads, so the merged rows are first saved to the checkpoint folder.
-    _write_buckets(merged.checkpoint(eager=True), path)
-
 
 def start(
     spark: SparkSession,
@@ -77,15 +30,15 @@ def start(
     available_now: bool = False,
     processing_time: str = "1 minute",
     max_files_per_trigger: int = 100,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Start the stream from ``landing_dir`` into the customer table at ``table_path``.
 
     With ``available_now`` the query processes what has landed and stops; otherwise it runs on a
     ``processing_time`` trigger until stopped.
     """
-    checkpoint_dir(spark)
-    ensure_table(spark, table_path, snapshot, buckets)
+    if source_of(spark, table_path) is None:
+        start_table(table_path, snapshot, buckets=buckets)
     feed = (
         spark.readStream.schema(struct_type("snapshot_updates"))
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -93,13 +46,8 @@ def start(
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch.sparkSession, table_path, batch, buckets)
+        upsert_into_table(batch.sparkSession, table_path, batch.dropDuplicates(["change_seq"]), buckets)
 
     writer = feed.writeStream.foreachBatch(each_batch).option("checkpointLocation", stream_checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
-
-
-def customer_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The maintained customer table as users see it (deleted customers hidden)."""
-    return visible(spark.read.parquet(table_path).drop("bucket"))

@@ -15,6 +15,7 @@ from churnscope.ml import features, split
 from churnscope.operators import accounts, billing, churn, cohorts, revenue, rule_scores, support, usage
 from churnscope.plans import jobs
 from churnscope.sources import changes, events, snapshot, tickets
+from churnscope.sources.stored import read_stored
 from compare import assert_same_rows
 
 REPORTS = {
@@ -128,8 +129,8 @@ def test_ingested_events_are_stored_with_their_quarantine(spark, data_root, tmp_
     raw = events.read_events(spark, f"{data_root}/odd")
     events.usage_events_ingest(spark, f"{data_root}/odd", str(tmp_path))
     unnamed = raw.where("customer_id IS NULL").select("event_id").distinct().count()
-    assert spark.read.parquet(f"{tmp_path}/usage_events_quarantine").count() == unnamed
-    assert spark.read.parquet(f"{tmp_path}/usage_events_clean").count() == raw.select("event_id").distinct().count() - unnamed
+    assert read_stored(spark, f"{tmp_path}/usage_events_quarantine").count() == unnamed
+    assert read_stored(spark, f"{tmp_path}/usage_events_clean").count() == raw.select("event_id").distinct().count() - unnamed
 
 
 def test_billed_revenue_of_one_customer(spark):
