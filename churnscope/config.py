@@ -63,6 +63,14 @@ class Params:
     # Partitions of the training rows. Trees sample by partition, so the scores depend on this number and
     # not on the session's settings.
     training_partitions: int = 16
+    # Churn forecast: months to forecast from (the first ones are the backtest), how many months ahead, how many
+    # months of known outcomes to learn from, and the size of the forest.
+    forecast_months: tuple[date, ...] = (date(2025, 2, 1), date(2025, 5, 1))
+    forecast_ahead: int = 3
+    forecast_training_months: int = 6
+    forecast_trees: int = 100
+    forecast_depth: int = 8
+    forecast_min_leaf: int = 20
     # Classification threshold on the churn probability.
     churn_threshold: float = 0.5
 

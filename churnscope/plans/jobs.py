@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.config import DEFAULT
-from churnscope.ml import features, rescore, split, training
+from churnscope.ml import features, forecast, rescore, split, training
 from churnscope.operators import accounts, billing, churn, cohorts, model_reports, revenue, rule_scores, support, usage
 from churnscope.sources import changes, events, snapshot, tickets
 from churnscope.sources.catalog import read_plan_catalog
@@ -348,6 +348,10 @@ def kpi_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_reports.kpi_header(scored, model_reports.churn_model_metrics(scored))
 
 
+def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.churn_forecast(spark, data_dir)
+
+
 def rescore_changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rescore.rescore_changed_customers(
         spark, training.trained(spark, data_dir), changes.read_changes(spark, data_dir), _cat(spark, data_dir)
