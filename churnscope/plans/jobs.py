@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnscope.config import DEFAULT
 from churnscope.ml import features, forecast, rescore, split, training
-from churnscope.operators import accounts, billing, churn, cohorts, model_reports, revenue, rule_scores, support, usage
+from churnscope.operators import accounts, billing, churn, cohorts, model_reports, next_apps, revenue, rule_scores, support, trends, usage
 from churnscope.sources import changes, events, snapshot, tickets
 from churnscope.sources.catalog import read_plan_catalog
 from churnscope.sources.snapshot import customers, snapshot_rejects_job
@@ -269,6 +269,14 @@ def snapshot_from_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.snapshot_from_activity_job(spark, data_dir)
 
 
+def usage_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.usage_trend_features(spark, data_dir)
+
+
+def next_app_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return next_apps.next_app_recommendations(spark, data_dir)
+
+
 def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.active_users_approx_job(spark, data_dir)
 

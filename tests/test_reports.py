@@ -12,7 +12,7 @@ from churnscope.functions import evaluation
 from churnscope.functions.ordered import exact_quantiles
 from churnscope.functions.rules import churn_propensity
 from churnscope.ml import features, split
-from churnscope.operators import accounts, billing, churn, cohorts, revenue, rule_scores, support, usage
+from churnscope.operators import accounts, billing, churn, cohorts, next_apps, revenue, rule_scores, support, trends, usage
 from churnscope.plans import jobs
 from churnscope.sources import changes, events, snapshot, tickets
 from churnscope.sources.stored import read_stored
@@ -70,6 +70,8 @@ REPORTS = {
     "ticket_log_ingest": tickets.TICKET_LOG_INGEST_SQL,
     "usage_features": usage.USAGE_FEATURES_SQL,
     "support_ticket_counts": usage.SUPPORT_TICKET_COUNTS_SQL,
+    "usage_trend_features": trends.USAGE_TREND_FEATURES_SQL,
+    "next_app_recommendations": next_apps.NEXT_APP_RECOMMENDATIONS_SQL,
     "snapshot_from_activity": usage.SNAPSHOT_FROM_ACTIVITY_SQL,
     "feature_matrix": features.FEATURE_MATRIX_SQL,
     "category_codes": features.CATEGORY_CODES_SQL,
