@@ -71,6 +71,8 @@ class Params:
     forecast_trees: int = 100
     forecast_depth: int = 8
     forecast_min_leaf: int = 20
+    # Shift of a plan's mean score, or of its share of high scores, beyond which the model should be trained again.
+    drift_tolerance: float = 5.0
     # Classification threshold on the churn probability.
     churn_threshold: float = 0.5
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.config import DEFAULT
-from churnscope.ml import features, forecast, rescore, split, training
+from churnscope.ml import drift, features, forecast, rescore, split, training
 from churnscope.operators import accounts, billing, churn, cohorts, model_reports, next_apps, revenue, rule_scores, support, trends, usage
-from churnscope.sources import changes, events, snapshot, tickets
+from churnscope.sources import changes, erasure, events, snapshot, tickets
 from churnscope.sources.catalog import read_plan_catalog
 from churnscope.sources.snapshot import customers, snapshot_rejects_job
 from churnscope.sources.tables import read_table
@@ -245,6 +245,10 @@ def mrr_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.mrr_change_bridge(before, after)
 
 
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return erasure.customer_erasure(spark, data_dir)
+
+
 def usage_events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.usage_events_ingest(spark, data_dir)
 
@@ -356,6 +360,12 @@ def kpi_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_reports.kpi_header(scored, model_reports.churn_model_metrics(scored))
 
 
+def scored_customer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    before = read_table(spark, data_dir, "account_snapshot").distinct()
+    after = changes.apply_updates(before, changes.read_changes(spark, data_dir))
+    return drift.scored_customer_drift(spark, training.trained(spark, data_dir), after, _cat(spark, data_dir))
+
+
 def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.churn_forecast(spark, data_dir)
 

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from churnscope.config import DEFAULT
 from churnscope.ml import training
+from churnscope.ml.drift import drift_by_plan
 from churnscope.plans import jobs
+from churnscope.sources.changes import read_changes
+from churnscope.sources.stored import read_stored
 
 
 @pytest.fixture(scope="module")
@@ -145,6 +148,32 @@ def test_rescore_reuses_models_and_upserts(spark, sf_dir, scored):
             assert after[cid] == r
 
 
+def test_drift_compares_two_runs_of_one_model(spark, sf_dir, scored):
+    run = training.trained(spark, sf_dir)
+    rows = {r["plan"]: r for r in _rows(jobs.scored_customer_drift(spark, sf_dir))}
+    assert training.trained(spark, sf_dir) == run
+    both = read_stored(spark, run.compared_scores_path)
+    one, two = (both.where(F.col("run") == n).drop("run") for n in (1, 2))
+    assert one.exceptAll(scored.select(*one.columns)).count() == 0 and one.count() == scored.count()
+    changed = read_changes(spark, sf_dir).select("customer_id").distinct()
+    unchanged = two.join(changed, "customer_id", "left_anti")
+    assert unchanged.count() > 0 and unchanged.exceptAll(one).count() == 0
+    for plan, r in rows.items():
+        for n, table in ((1, one), (2, two)):
+            scores = [x.churn_score for x in table.where(F.col("plan") == plan).collect()]
+            assert r[f"customers_{n}"] == len(scores)
+            assert r[f"mean_score_{n}"] == pytest.approx(sum(scores) / len(scores))
+            assert r[f"high_share_{n}"] == pytest.approx(100 * sum(s > 60 for s in scores) / len(scores))
+        assert r["retrain"] == (max(abs(r["mean_shift"]), abs(r["share_shift"])) > 5)
+
+
+def test_drift_of_a_plan_in_one_run_only(spark):
+    scores = spark.createDataFrame([(1, "a", 50.0), (1, "b", 10.0), (2, "b", 70.0)], "run int, plan string, churn_score double")
+    rows = {r.plan: tuple(r)[1:] for r in drift_by_plan(scores, 60, 5).collect()}
+    assert rows["a"] == (1, 0, 50.0, None, None, 0.0, None, None, False)
+    assert rows["b"] == (1, 1, 10.0, 70.0, 60.0, 0.0, 100.0, 100.0, True)
+
+
 def test_scores_repeat(spark, sf_dir, scored):
     first = scored.select("customer_id", "churn_score", "upsell_score")
     again = jobs.scored_customers(spark, sf_dir).select("customer_id", "churn_score", "upsell_score")

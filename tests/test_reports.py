@@ -14,7 +14,7 @@ from churnscope.functions.rules import churn_propensity
 from churnscope.ml import features, split
 from churnscope.operators import accounts, billing, churn, cohorts, next_apps, revenue, rule_scores, support, trends, usage
 from churnscope.plans import jobs
-from churnscope.sources import changes, events, snapshot, tickets
+from churnscope.sources import changes, erasure, events, snapshot, tickets
 from churnscope.sources.stored import read_stored
 from compare import assert_same_rows
 
@@ -66,6 +66,7 @@ REPORTS = {
     "snapshot_rejects": snapshot.SNAPSHOT_REJECTS_SQL,
     "snapshot_apply_updates": changes.SNAPSHOT_APPLY_UPDATES_SQL,
     "customer_history": changes.CUSTOMER_HISTORY_SQL,
+    "customer_erasure": erasure.CUSTOMER_ERASURE_SQL,
     "usage_events_ingest": events.USAGE_EVENTS_INGEST_SQL,
     "ticket_log_ingest": tickets.TICKET_LOG_INGEST_SQL,
     "usage_features": usage.USAGE_FEATURES_SQL,
@@ -135,6 +136,17 @@ def test_ingested_events_are_stored_with_their_quarantine(spark, data_root, tmp_
     assert read_stored(spark, f"{tmp_path}/usage_events_clean").count() == raw.select("event_id").distinct().count() - unnamed
 
 
+def test_erasing_written_stores_again_removes_nothing(spark, data_root, tmp_path):
+    data_dir, out = f"{data_root}/odd", str(tmp_path)
+    first = erasure.customer_erasure(spark, data_dir, out)
+    erased = read_stored(spark, f"{out}/erasure/erased_customers")
+    written = {name: read_stored(spark, f"{out}/erasure/{name}") for name in erasure.STORES}
+    again = erasure.erase_customers(written, erasure.erased_customers(written["snapshot_updates"]), f"{out}/again")
+    assert sum(r.rows_erased for r in first.collect()) > 0
+    assert {tuple(r)[:3] for r in again.collect()} == {(r.table_name, 0, r.rows_kept) for r in first.collect()}
+    assert erased.exceptAll(read_stored(spark, f"{out}/again/erased_customers")).count() == 0
+
+
 def test_billed_revenue_of_one_customer(spark):
     lines = [(1, "2025-01-01", 10), (2, "2025-02-01", 10), (2, "2025-02-01", 10), (3, "2025-02-01", 5), (4, "2025-04-01", 8)]
     lines = spark.createDataFrame(lines, "line_id long, month string, monthly_price long").selectExpr(
