@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.sources.stored import scratch_table
+
 c = F.col
 
 
@@ -38,6 +40,19 @@ def number_within_groups(df: DataFrame, key: str, order: str, range_width: int =
     )
 
 
+def number_by_text(df: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """Add ``name``: the 0-based position by ``order``, whose values are unique within ``key``, without gaps.
+
+    Text cannot be cut into ranges by arithmetic. Instead the rows are sorted across all tasks and written, so each
+    file holds one range. A row's position is its place in the file plus the rows of its key in the files before.
+    """
+    written = scratch_table(df.sort(key, order), "sorted").select("*", c("_metadata.file_name").alias("_file"), c("_metadata.row_index").alias("_row"))
+    files = written.groupBy(key, "_file").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select(key, "_file", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - c("_first")).alias("_offset"))
+    return written.join(offsets, [key, "_file"]).withColumn(name, c("_row") + c("_offset")).drop("_file", "_row", "_offset")
+
+
 def exact_quantiles(df: DataFrame, key: str, value: str, shares: dict[str, float], range_width: int) -> DataFrame:
     """``key`` and one column per entry of ``shares``: exact quantiles of the integer column ``value``.
 

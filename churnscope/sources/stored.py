@@ -13,12 +13,15 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnscope.session import checkpoint_dir
+
 c = F.col
 
 _MARKER = re.compile(r"_version-(\d+)-([-ab]+)(?:\.(\w+))?")
@@ -42,6 +45,19 @@ def state_of_files(spark: SparkSession, *paths: str) -> str:
     return hashlib.md5(repr(state).encode()).hexdigest()
 
 
+def scratch_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder until the application ends, and read back.
+
+    It cuts the plan, survives lost executors, and has a known size: joins broadcast it only while it is small.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/scratch/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    files, location = file_at(spark, path)
+    files.deleteOnExit(location)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _newest_marker(spark: SparkSession, path: str) -> re.Match | None:
     files, location = file_at(spark, path)
     names = [f.getPath().getName() for f in files.listStatus(location)] if files.exists(location) else []

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnscope.config import DEFAULT
+from churnscope.functions.ordered import number_by_text
 from churnscope.ml import training
 from churnscope.ml.drift import drift_by_plan
 from churnscope.plans import jobs
@@ -43,6 +44,24 @@ def test_category_codes_run_without_gaps(spark, data_root):
         assert r["lo"] == 0 and r["hi"] == r["n"] - 1
 
 
+def test_text_is_numbered_across_files(spark):
+    words = sorted({f"{'é' * (n % 3)}{n:x}" for n in range(500)})
+    rows = [(key, w) for key in ("a", "b") for w in words] + [("c", "")]
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        numbered = number_by_text(spark.createDataFrame(rows, "k string, v string").repartition(3), "k", "v", "n")
+        files = len(numbered.inputFiles())
+        got = {(r.k, r.v): r.n for r in numbered.collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert files > 3
+    assert got == {(key, w): n for key in ("a", "b") for n, w in enumerate(words)} | {("c", ""): 0}
+
+
 def test_scored_table_ranges(scored):
     bad = scored.filter(
         (F.col("churn_score") < 0) | (F.col("churn_score") > 100) | (F.col("upsell_score") < 0) | (F.col("upsell_score") > 100)
