@@ -161,12 +161,12 @@ def density_histogram(df: DataFrame, score: str, cls: str, bins: int = 30) -> Da
     """Equal-width density histogram of ``score`` per class ``cls`` over the class's own [min, max].
 
     Bins are closed on the left and open on the right except the last, closed on both ends; a class
-    whose scores are all equal spans [v - 0.5, v + 0.5]. Every bin is reported, empty ones with 0.
+    whose scores are all equal spans [v - 0.5, v + 0.5]. Every bin is reported, empty ones with 0. Rows are counted
+    per score first, so the classes, however large, meet their ranges with one row for each score.
     """
-    scored = df.filter(c(score).isNotNull() & c(cls).isNotNull()).select(c(cls).alias("_cls"), c(score).alias("_s"))
-    stats = scored.groupBy("_cls").agg(
-        F.min("_s").alias("_min"), F.max("_s").alias("_max"), F.count(F.lit(1)).alias("_n")
-    )
+    known = df.filter(c(score).isNotNull() & c(cls).isNotNull()).select(c(cls).alias("_cls"), c(score).alias("_s"))
+    scored = known.groupBy("_cls", "_s").agg(F.count(F.lit(1)).alias("_same"))
+    stats = scored.groupBy("_cls").agg(F.min("_s").alias("_min"), F.max("_s").alias("_max"), F.sum("_same").alias("_n"))
     stats = stats.select(
         "_cls",
         "_n",
@@ -175,9 +175,9 @@ def density_histogram(df: DataFrame, score: str, cls: str, bins: int = 30) -> Da
     ).withColumn("_w", (c("_hi") - c("_lo")) / F.lit(float(bins)))
     binned = (
         scored.join(stats, on="_cls")
-        .select("_cls", F.least(F.floor((c("_s") - c("_lo")) / c("_w")), F.lit(bins - 1)).cast("int").alias("bin"))
+        .select("_cls", "_same", F.least(F.floor((c("_s") - c("_lo")) / c("_w")), F.lit(bins - 1)).cast("int").alias("bin"))
         .groupBy("_cls", "bin")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("_same").alias("count"))
     )
     grid = stats.select("_cls", "_n", "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return (

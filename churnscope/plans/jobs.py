@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnscope.config import DEFAULT
 from churnscope.ml import drift, features, forecast, rescore, split, training
-from churnscope.operators import accounts, billing, churn, cohorts, model_reports, next_apps, revenue, rule_scores, support, trends, usage
+from churnscope.operators import accounts, billing, churn, cohorts, model_reports, next_apps, revenue, rule_scores, snapshot_build, support, trends, usage
 from churnscope.sources import changes, erasure, events, snapshot, tickets
 from churnscope.sources.catalog import read_plan_catalog
 from churnscope.sources.snapshot import customers, snapshot_rejects_job
@@ -281,6 +281,10 @@ def next_app_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_apps.next_app_recommendations(spark, data_dir)
 
 
+def snapshot_from_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshot_build.snapshot_from_billing(spark, data_dir)
+
+
 def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.active_users_approx_job(spark, data_dir)
 

@@ -197,3 +197,16 @@ def test_scores_repeat(spark, sf_dir, scored):
     first = scored.select("customer_id", "churn_score", "upsell_score")
     again = jobs.scored_customers(spark, sf_dir).select("customer_id", "churn_score", "upsell_score")
     assert first.exceptAll(again).count() == 0
+
+
+def test_impact_follows_from_the_scores(spark, sf_dir, scored):
+    customers = jobs._s(spark, sf_dir).select("customer_id", "monthly_price", "seats")
+    rows = scored.where("churned = 0").join(customers, "customer_id").collect()
+    risky = [r for r in rows if r.churn_score > 60]
+    ready = [r for r in rows if r.upsell_score > 60 and r.plan != DEFAULT.top_plan]
+    seats = [r.seats for r in ready if r.seats is not None]
+    potential = len(ready) * (105 - sum(r.monthly_price for r in ready) / len(ready)) * sum(seats) / len(seats)
+    (got,) = jobs.model_impact_summary(spark, sf_dir).collect()
+    assert (got.at_risk_customers, got.at_risk_mrr) == (len(risky), sum(r.monthly_price * (r.seats or 0) for r in risky))
+    assert (got.upsell_customers, got.upsell_row_sum) == (len(ready), sum((105 - r.monthly_price) * (r.seats or 0) for r in ready))
+    assert got.upsell_potential == pytest.approx(potential) and got.five_pct_scenario == pytest.approx(potential / 20)

@@ -12,7 +12,7 @@ from churnscope.functions import evaluation
 from churnscope.functions.ordered import exact_quantiles
 from churnscope.functions.rules import churn_propensity
 from churnscope.ml import features, split
-from churnscope.operators import accounts, billing, churn, cohorts, next_apps, revenue, rule_scores, support, trends, usage
+from churnscope.operators import accounts, billing, churn, cohorts, next_apps, revenue, rule_scores, snapshot_build, support, trends, usage
 from churnscope.plans import jobs
 from churnscope.sources import changes, erasure, events, snapshot, tickets
 from churnscope.sources.stored import read_stored
@@ -74,6 +74,7 @@ REPORTS = {
     "usage_trend_features": trends.USAGE_TREND_FEATURES_SQL,
     "next_app_recommendations": next_apps.NEXT_APP_RECOMMENDATIONS_SQL,
     "snapshot_from_activity": usage.SNAPSHOT_FROM_ACTIVITY_SQL,
+    "snapshot_from_billing": snapshot_build.SNAPSHOT_FROM_BILLING_SQL,
     "feature_matrix": features.FEATURE_MATRIX_SQL,
     "category_codes": features.CATEGORY_CODES_SQL,
     "stratified_split": split.STRATIFIED_SPLIT_SQL,
@@ -147,6 +148,21 @@ def test_erasing_written_stores_again_removes_nothing(spark, data_root, tmp_path
     assert erased.exceptAll(read_stored(spark, f"{out}/again/erased_customers")).count() == 0
 
 
+def test_revenue_quantiles_are_close(spark, data_root):
+    for data_set in ("sf0.01", "odd"):
+        active = jobs._s(spark, f"{data_root}/{data_set}").where("churned = 0 AND seats IS NOT NULL")
+        revenue_of = {}
+        for r in active.selectExpr("plan", "monthly_price * seats AS mrr").collect():
+            revenue_of.setdefault(r.plan, []).append(r.mrr)
+        rows = jobs.mrr_quantiles_approx(spark, f"{data_root}/{data_set}").collect()
+        assert {r.plan for r in rows} == revenue_of.keys()
+        for r in rows:
+            values = sorted(revenue_of[r.plan])
+            for got, share in ((r.p50_mrr, 0.5), (r.p90_mrr, 0.9)):
+                ranks = np.searchsorted(values, [got], "left")[0] / len(values), np.searchsorted(values, [got], "right")[0] / len(values)
+                assert ranks[0] - 0.01 <= share <= ranks[1] + 0.01
+
+
 def test_billed_revenue_of_one_customer(spark):
     lines = [(1, "2025-01-01", 10), (2, "2025-02-01", 10), (2, "2025-02-01", 10), (3, "2025-02-01", 5), (4, "2025-04-01", 8)]
     lines = spark.createDataFrame(lines, "line_id long, month string, monthly_price long").selectExpr(
