@@ -11,7 +11,6 @@ The classifiers are fitted on a bounded sample of labelled texts that gives each
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,11 +24,15 @@ from churnscope.llm.shared import c, key_remainder, read_corpus, stored
 UNDETERMINED = "und"
 FEATURES = 2048
 CHARS_AT_ONCE = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
-_SPACED = np.array([ord(chr(k).lower()[0]) if chr(k).isalpha() else 32 for k in range(0x180)], np.uint32)
+# Lower-case letters by code point, spaces for everything else. Scripts beyond this have no case.
+_SPACED = np.array([ord(chr(k).lower()[0]) if chr(k).isalpha() else 32 for k in range(0x20000)], np.uint32)
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def features(text: str) -> np.ndarray:
     """Frequencies of a text's letter pairs and triples in hashed cells, as a vector of length 1.
 
@@ -70,7 +73,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score between 0 and 1, and whether another language fits almost as well."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0, True
         margins = np.append(features(text), 1.0) @ self.weights
         loss = np.log1p(np.exp(-self.sharpness * np.clip(self.codes * margins, -3, 3))).sum(1)
@@ -95,7 +98,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[[bool(LETTER.search(t)) for t in batch["text"]]]
+            batch = batch[[has_letter(t) for t in batch["text"]]]
             yield pd.DataFrame({"lang": batch["lang"], "vector": [features(t).astype("<f4").tobytes() for t in batch["text"]]})
 
     known = stored(sample.mapInPandas(vectors, "lang string, vector binary"), "language-vectors").toPandas()
@@ -110,7 +113,11 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
 
 
 def identified(text: str | Column, model: LanguageModel) -> Column:
-    """Struct column ``lang, score, ambiguous``. Null texts and texts without a letter are undetermined."""
+    """Struct column ``lang, score, ambiguous`` for whole texts.
+
+    Null texts and texts without a letter are undetermined, with score 0. On a tie the language first in
+    alphabetical order wins. Equal texts get equal results, and only the text is read.
+    """
 
     @F.pandas_udf("lang string, score double, ambiguous boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:

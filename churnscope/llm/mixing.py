@@ -25,6 +25,8 @@ Weights = Mapping[tuple[str, ...], float]
 #: Production mix of the documents table: the share of each domain, then of each language in it.
 DOMAIN_WEIGHTS = {"crawl": 0.3, "curated": 0.7}
 LANGUAGE_WEIGHTS = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}
+#: A language outside the list, or none, gets this little beside the listed ones, which add up to 1.
+OTHER_WEIGHT = 0.02
 MIX: Weights = {(d,): w for d, w in DOMAIN_WEIGHTS.items()} | {(d, l): w for d in DOMAIN_WEIGHTS for l, w in LANGUAGE_WEIGHTS.items()}
 ABSENT = "(none)"
 
@@ -128,4 +130,4 @@ def document_levels() -> dict[str, Column]:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents chosen for the production mix, and how often each is used."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "lang", "source", "text")
-    return mix(docs, document_levels(), MIX).select("doc_id", document_levels()["domain"].alias("domain"), "lang", "source", "copies", word_count("text").alias("n_words"))
+    return mix(docs, document_levels(), MIX, default_weight=OTHER_WEIGHT).select("doc_id", document_levels()["domain"].alias("domain"), "lang", "source", "copies", word_count("text").alias("n_words"))

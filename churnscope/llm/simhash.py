@@ -83,11 +83,15 @@ def _links(tiles: DataFrame, max_distance: int) -> DataFrame:
     steps = [d for d in product(range(-max_distance, max_distance + 1), repeat=QUARTERS) if sum(map(abs, d)) <= max_distance]
     forward = F.array(*[F.array(*map(F.lit, d)) for d in steps if d >= (0,) * QUARTERS])
     right = tiles.select(*[c(x).alias(f"{x}_2") for x in tiles.columns])
+    last = tiles.groupBy(c("cell").alias("cell_2")).agg(F.max("tile").alias("last"))
+    # Each pair of tiles is a key of its own, so the tiles of a very full cell meet in many tasks.
     pairs = (
-        tiles.withColumn("step", F.explode(forward))
+        tiles.select("cell", "tile", F.explode(forward).alias("step"))
         .withColumn("cell_2", F.zip_with("cell", "step", lambda x, d: x + d))
-        .join(right, "cell_2")
-        .where((c("cell") != c("cell_2")) | (c("tile") <= c("tile_2")))
+        .join(F.broadcast(last), "cell_2")  # at most 17^4 rows
+        .withColumn("tile_2", F.explode(F.sequence(F.when(c("cell") == c("cell_2"), c("tile")).otherwise(0), c("last"))))
+        .join(tiles, ["cell", "tile"])
+        .join(right, ["cell_2", "tile_2"])
         .select("prints", "documents", "prints_2", "documents_2")
     )
 
@@ -123,7 +127,7 @@ def near_duplicates(
     """
     prints = stored(docs.select(c(id_col).cast("long").alias("document"), fingerprint(c(text_col), shingle_words).alias("fingerprint")), "fingerprints")
     first = stored(prints.where("document is not null").groupBy("fingerprint").agg(F.min("document").alias("document")), "distinct-fingerprints")
-    groups = components(_links(_tiles(first, tile_rows), max_distance), "left", "right")
+    groups = components(_links(stored(_tiles(first, tile_rows), "tiles"), max_distance), "left", "right")
     of_print = (
         first.join(groups, first.document == groups.node, "left")
         .select("fingerprint", F.coalesce("component", "document").alias("component_id"))

@@ -1,5 +1,6 @@
 """Operators that judge or change single texts."""
 
+import datetime as dt
 import math
 import re
 from collections import Counter
@@ -40,7 +41,9 @@ def test_no_benchmark_no_overlap(spark, documents):
 VALID = ["4111111111111111", "5500-0000-0000-0004", "+1 (437) 555-0689", "42.144.35.254", "123-45-6789", "2024-02-29"]
 VALID += ["555-123-4567", "555.123.4567", "+15551234567", "+49 30 1234567", "+44 20 7946 0958", "+33 1 23 45 67 89"]
 VALID += ["12/31/1999", "31.12.1999", "1999-12-31T10:00:00", "3782 822463 10005"]
+VALID += ["020 7946 0958", "0161-496-0000", "123 45 6789", "555 223 4567", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819"]
 INVALID = ["3782 822463 10006", "02/30/2023", "31.11.1999", "4111111111111112", "2023-02-30", "999.1.1.1", "000-12-3456", "version 2.0"]
+INVALID += ["ratio 100 200 3000", "DE88 3704 0044 0532 0130 00", "10:30:45", "std::vector", "FREE2024 CODE1234 ABCD", "12/2024", "000 12 3456", "1,234,567 rows in 2023"]
 
 
 def test_pseudonyms_keep_format_and_links_and_can_be_undone(documents):
@@ -57,6 +60,25 @@ def test_pseudonyms_keep_format_and_links_and_can_be_undone(documents):
     assert {r.doc_id: r.text for r in pii.pseudonymise(new, undo=True).collect()} == before
 
 
+def test_replaced_numbers_are_valid_again(documents):
+    new = {r.doc_id: r.text for r in pii.pseudonymise(documents("555 223 4567", "GB29 NWBK 6016 1331 9268 19", "31/12/1999", "123 45 6789")).collect()}
+    assert re.fullmatch(r"[2-9]\d\d [2-9]\d\d \d{4}", new[0])
+    iban = new[1].replace(" ", "")
+    assert iban.startswith("GB") and iban[4:8] == "NWBK" and int("".join(str(int(ch, 36)) for ch in iban[4:] + iban[:4])) % 97 == 1
+    day, month, year = map(int, new[2].split("/"))
+    assert dt.date(year, month, day) != dt.date(1999, 12, 31)
+    assert new[3] != "123 45 6789" and re.fullmatch(r"\d{3} \d\d \d{4}", new[3])
+
+
+def test_the_key_is_the_sessions_own(spark, documents):
+    docs = documents("2024-02-29").withColumn("found0", F.lit("own")).withColumn("new0", F.lit(1))
+    one, two = (pii.pseudonymise(docs, key=key).where("doc_id = 0").first() for key in ("one", "two"))
+    assert one.text != two.text and (one.found0, one.new0) == ("own", 1)
+    key = pii.session_key(spark)
+    assert len(key) >= 32 and pii.session_key(spark) == key
+    assert pii.pseudonymise(docs).where("doc_id = 0").first().text == pii.pseudonymise(docs, key=key).where("doc_id = 0").first().text
+
+
 def test_the_permutation_meets_every_number_once(spark):
     numbers = spark.range(319 * 7).select(pii.permuted(F.col("id"), 319, 7, "key", "test").alias("x"))
     assert sorted(r.x for r in numbers.collect()) == list(range(319 * 7))
@@ -67,6 +89,10 @@ def test_mail_addresses_and_secrets_disappear(documents):
     new = pii.pseudonymise(documents(text)).where("doc_id = 0").first().text
     assert not any(part in new for part in ("jo.81", "b7db7aa4a5fcc78305", "1beb58b8"))
     assert re.fullmatch(r'mail u[0-9a-f]{16}@mail.invalid or password=[0-9a-f]{18} and token = "[0-9a-f]{40}"', new)
+    text = "from müller@example.de with ghp_16C7e42F292c6912E7710c838347Ae178B4a at 2001:db8::8a2e:370:7334"
+    new = pii.pseudonymise(documents(text)).where("doc_id = 0").first().text
+    assert re.fullmatch(r"from u[0-9a-f]{16}@mail.invalid with ghp_[0-9a-f]{36} at [0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{3}:[0-9a-f]{4}", new)
+    assert "2001" not in new and "16C7e" not in new
 
 
 def test_budgets_go_to_siblings_before_ancestors(spark):
@@ -155,7 +181,8 @@ def test_language_of_unseen_texts(spark, prose):
     model = language.fit(spark.createDataFrame([*rows, (None, "aa"), ("x", None)], "text string, lang string"))
     tests = [(prose(1000 + k, 40).translate(table), lang) for lang, table in tongues.items() for k in range(30)]
     assert np.mean([model.predict(t)[0] == lang for t, lang in tests]) > 0.95
-    assert [model.predict(t)[0] for t in (None, "", "12 !?")] == ["und"] * 3
+    assert [model.predict(t)[0] for t in (None, "", "12 !?", "½ ① Ⅷ _")] == ["und"] * 4
+    assert np.array_equal(language.features("ПРИВЕТ, МИР"), language.features("привет мир".replace(" ", "— ")[:11]))
 
 
 def test_toxic_terms_survive_disguise_and_exceptions_hold(spark, prose):
