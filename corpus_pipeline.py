@@ -15,7 +15,7 @@ TOXIC_FROM = 0.7
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below the threshold."""
+    """Documents whose toxicity score stays below the threshold; null and empty texts do. Rows are judged singly."""
     lexicon = toxicity.production_lexicon(spark, data_dir)
     return docs.where(toxicity.toxicity("text", lexicon) < TOXIC_FROM)
 
@@ -26,7 +26,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that do not hold a notable share of benchmark text."""
+    """Documents that do not hold a notable share of benchmark text; null and empty texts hold none. Rows are judged singly."""
     found = decontam.with_overlaps(docs, read_corpus(spark, data_dir, "benchmark"), result_col="_overlap")
     return found.where(~decontam.is_contaminated("_overlap")).drop("_overlap")
 
@@ -37,8 +37,11 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents chosen for the production mix; ``copies`` says how often each is used."""
-    return mixing.mix(docs, mixing.document_levels(), mixing.MIX)
+    """Documents chosen for the production mix; ``copies`` says how often each is used.
+
+    A null language or source is a branch of its own. Repeated rows are taken or left together.
+    """
+    return mixing.mix(docs, mixing.document_levels(), mixing.MIX, default_weight=mixing.OTHER_WEIGHT)
 
 
 STAGES = [
