@@ -127,3 +127,39 @@ def test_shared_passage_is_found_with_its_place(documents, prose, edits):
     assert (rows[0].first_word, rows[0].last_word) == (20, 99)
     assert (rows[0].other_first_word, rows[0].other_last_word) == (50, 129)
     assert rows[0].similarity == 1.0 if not edits else 0.8 <= rows[0].similarity < 1.0
+
+
+@pytest.mark.parametrize("changed", [2, 4])
+def test_equal_passages_are_found_behind_an_edited_one(spark, prose, changed):
+    """Every third document holds an edited version, the next two the passage itself, at places of their own."""
+    rng = np.random.default_rng(changed)
+    texts = []
+    for k in range(60):
+        passage = prose(5000 + k, 60).split()
+        edited = list(passage)
+        for at in rng.choice(np.arange(5, 55), changed, replace=False):
+            edited[at] = f"changed{at}"
+        texts += [prose(3 * k + n + 10_000, 40) + " " + " ".join(p) + " " + prose(3 * k + n + 20_000, 30) for n, p in enumerate((edited, passage, passage))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = passages.near_duplicate_passages(docs).collect()
+    groups = roots(len(texts), [(r.doc_id, r.other_id) for r in rows])
+    assert all(r.similarity >= 0.8 and r.doc_id // 3 == r.other_id // 3 for r in rows)
+    assert sum(groups[3 * k + 1] == groups[3 * k + 2] for k in range(60)) == 60
+
+
+def test_both_places_of_a_repeated_passage_are_found(spark, prose):
+    texts = []
+    for k in range(40):
+        passage = prose(7000 + k, 80)
+        texts += [prose(k + 100, 50) + " " + passage, " ".join([prose(k + 200, 30), passage, prose(k + 300, 100), passage, prose(k + 400, 20)])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    places = {(r.doc_id // 2, r.first_word) for r in passages.near_duplicate_passages(docs).collect() if r.last_word - r.first_word >= 79}
+    assert sum({(k, 30), (k, 210)} <= places for k in range(40)) >= 39
+
+
+def test_many_documents_with_a_common_line_share_no_passage(spark, prose):
+    line = prose(1, 30)
+    texts = [prose(k + 10, 60) + " " + line + " " + prose(k + 500, 60) for k in range(200)]
+    texts += [texts[7] + " more", prose(900, 20) + texts[150][-500:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.other_id) for r in passages.near_duplicate_passages(docs).collect()} == {(200, 7), (201, 150)}
