@@ -163,3 +163,10 @@ def test_many_documents_with_a_common_line_share_no_passage(spark, prose):
     texts += [texts[7] + " more", prose(900, 20) + texts[150][-500:]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {(r.doc_id, r.other_id) for r in passages.near_duplicate_passages(docs).collect()} == {(200, 7), (201, 150)}
+
+
+def test_a_very_long_passage_is_returned_whole(spark, prose):
+    passage = prose(31, 3000)
+    texts = [prose(32, 70) + " " + passage, passage + " " + prose(33, 70)]
+    rows = passages.near_duplicate_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sum(r.last_word - r.first_word + 1 for r in rows) == 3000
