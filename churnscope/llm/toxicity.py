@@ -89,7 +89,13 @@ class Lexicon:
                 found[start] = max(found.get(start, 0.0), weight)
             elif end + 1 == len(text) or not text[end + 1].isalnum():
                 excepted.append((start, end))
-        total = sum(w for at, w in found.items() if not any(a <= at <= b for a, b in excepted))
+        excepted.sort()
+        total, reach, passed = 0.0, -1, 0
+        for at in sorted(found):
+            while passed < len(excepted) and excepted[passed][0] <= at:
+                reach = max(reach, excepted[passed][1])
+                passed += 1
+            total += found[at] if at > reach else 0.0
         return 100 * total / (len(text) + 100)
 
     def score(self, text: str | None) -> float:

@@ -196,6 +196,20 @@ def test_toxic_terms_survive_disguise_and_exceptions_hold(spark, prose):
     assert 0 <= lexicon.score(None) == lexicon.score("") < 0.7
 
 
+def test_terms_count_outside_exceptions_only():
+    lexicon = toxicity.Lexicon({"zorg": 2.0, "blim": 1.0}, frozenset({"zorg park", "blim zorg park lane", "park blim"}))
+    for text, weight in {
+        "zorg park zorg": 2.0,
+        "blim zorg park lane blim": 1.0,
+        "blim zorg park": 1.0,
+        "zorg park blim zorg": 2.0,
+        "zorg parks": 2.0,
+    }.items():
+        assert lexicon.density(text) == pytest.approx(100 * weight / (len(text) + 100))
+    many = "zorg park zorg " * 100_000
+    assert lexicon.density(many) == pytest.approx(100 * 2.0 * 100_000 / (len(many) + 100))
+
+
 def test_no_labels_no_toxic_texts(documents):
     docs = documents("any text")
     lexicon = toxicity.learn_lexicon(docs.withColumn("toxic", F.lit(None).cast("int")))
