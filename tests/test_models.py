@@ -15,6 +15,7 @@ from churnscope.config import DEFAULT
 from churnscope.functions.ordered import number_by_text
 from churnscope.ml import training
 from churnscope.ml.drift import drift_by_plan
+from churnscope.ml.models import churn_pipeline
 from churnscope.plans import jobs
 from churnscope.sources.changes import read_changes
 from churnscope.sources.stored import read_stored
@@ -102,6 +103,10 @@ def test_cross_validation(spark, sf_dir):
     assert math.isclose(total["auc"], mean, rel_tol=1e-9)
 
 
+def test_forest_levels_do_not_start_from_the_root():
+    assert churn_pipeline().getStages()[-1].getCacheNodeIds()
+
+
 def test_importance_sums_to_one(spark, sf_dir, scored):
     rows = _rows(jobs.feature_importance(spark, sf_dir))
     assert len(rows) == 13
