@@ -5,6 +5,9 @@ several days counts once. Instead every user's active days become stretches of d
 there would hold the user: a stretch opens with an active day and closes when the window has moved past the last
 one. The number of open stretches is the number of distinct users, so adding up where stretches open and close
 gives the exact count for every day, and no event is repeated for the days of a window.
+
+Shuffled events are small but take up a hundred times the space while they are counted and sorted. So the number of
+tasks follows from the number of events, and a larger table gives more tasks, not larger ones.
 """
 
 from __future__ import annotations
@@ -16,25 +19,28 @@ from churnscope.sources.events import delivered_events
 
 c = F.col
 
+EVENTS_PER_TASK = 200_000
+
 
-def user_days(events: DataFrame) -> DataFrame:
+def user_days(events: DataFrame, tasks: int) -> DataFrame:
     """``customer_id, user_id, day, events, logins`` with replayed copies once; ``day`` counts from 1970-01-01.
 
     All steps up to the stretches of a user work within the user, so one shuffle of the events serves them all.
     """
     slim = events.select("customer_id", "user_id", F.unix_date("event_date").alias("day"), "event_id", (c("event_type") == "login").alias("login"))
     return (
-        slim.repartition("customer_id", "user_id").distinct()
+        slim.repartition(tasks, "customer_id", "user_id").distinct()
         .groupBy("customer_id", "user_id", "day")
         .agg(F.count(F.lit(1)).alias("events"), F.count_if("login").alias("logins"))
     )
 
 
-def usage_trends(events: DataFrame, windows: tuple[int, ...] = (7, 30)) -> DataFrame:
+def usage_trends(events: DataFrame, windows: tuple[int, ...] = (7, 30), events_per_task: int = EVENTS_PER_TASK) -> DataFrame:
     """One row per customer and day with events; for each window of N days, that day included:
     ``logins_Nd, events_Nd, users_Nd`` and their difference to the N days before."""
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, events.count() // events_per_task + 1)
     by_user = Window.partitionBy("customer_id", "user_id").orderBy("day")
-    active = user_days(events).withColumns({"before": F.lag("day").over(by_user), "after": F.lead("day").over(by_user)})
+    active = user_days(events, tasks).withColumns({"before": F.lag("day").over(by_user), "after": F.lead("day").over(by_user)})
 
     def step(day: Column, counts: bool | Column = False, **users: int) -> Column:
         names = [f"{kind}{n}" for n in windows for kind in ("users", "earlier")]
@@ -52,7 +58,9 @@ def usage_trends(events: DataFrame, windows: tuple[int, ...] = (7, 30)) -> DataF
             steps.append(F.when(opens, step(c("day") + later, **{name: 1})))
             steps.append(F.when(closes, step(c("day") + n + later, **{name: -1})))
     by_day = active.select("customer_id", F.inline(F.array_compact(F.array(*steps))))
-    by_day = by_day.groupBy("customer_id", "day").agg(*[F.sum(n).alias(n) for n in by_day.columns[2:]])
+    # by day first, so that the events of a very large customer do not meet in one task
+    by_day = by_day.repartition(tasks, "customer_id", "day").groupBy("customer_id", "day").agg(*[F.sum(n).alias(n) for n in by_day.columns[2:]])
+    by_day = by_day.repartition(tasks, "customer_id")
 
     by_customer = Window.partitionBy("customer_id").orderBy("day")
     found = {}

@@ -185,3 +185,14 @@ def test_auc_needs_no_join_of_all_scores(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_usage_trends_of_more_events_take_more_tasks(spark):
+    # events made up for the test
+    events = spark.range(3000).selectExpr(
+        "id AS event_id", "concat('C', id % 7) AS customer_id", "id % 50 AS user_id", "'login' AS event_type",
+        "date_add(DATE'2025-01-01', CAST(id % 40 AS INT)) AS event_date",
+    )
+    few, many = trends.usage_trends(events), trends.usage_trends(events, events_per_task=50)
+    assert many.rdd.getNumPartitions() == 61 > few.rdd.getNumPartitions()
+    assert sorted(few.collect()) == sorted(many.collect())
