@@ -7,13 +7,14 @@ rescoring an unchanged record reproduces its stored score.
 """
 
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from churnscope.config import DEFAULT
 from churnscope.functions.ordered import number_by_text
-from churnscope.ml import training
+from churnscope.ml import models, training
 from churnscope.ml.drift import drift_by_plan
 from churnscope.ml.models import churn_pipeline
 from churnscope.plans import jobs
@@ -107,6 +108,23 @@ def test_forest_levels_do_not_start_from_the_root():
     assert churn_pipeline().getStages()[-1].getCacheNodeIds()
 
 
+def test_larger_tables_are_trained_on_in_more_partitions(spark, monkeypatch):
+    class Pipeline:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions()
+
+    monkeypatch.setattr(models, "TRAINING_ROWS", 100)
+    sizes = {n: models.fit(Pipeline(), spark.range(n), 4, "id") for n in (50, 2000)}
+    assert sizes == {50: 4, 2000: 20}
+
+
+def test_both_models_are_trained_side_by_side(spark, monkeypatch):
+    both = threading.Barrier(2)
+    monkeypatch.setattr(models, "fit", lambda pipeline, train, partitions: both.wait(60))
+    fitted = models.fit_models(spark.createDataFrame([(False, 0, "Basic")], "is_test boolean, churned int, plan string"))
+    assert {fitted.churn, fitted.upsell} == {0, 1}
+
+
 def test_importance_sums_to_one(spark, sf_dir, scored):
     rows = _rows(jobs.feature_importance(spark, sf_dir))
     assert len(rows) == 13
