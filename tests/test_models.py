@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from churnscope.config import DEFAULT
 from churnscope.functions.ordered import number_by_text
-from churnscope.ml import models, training
+from churnscope.ml import features, models, training
 from churnscope.ml.drift import drift_by_plan
 from churnscope.ml.models import churn_pipeline
 from churnscope.plans import jobs
@@ -125,6 +125,16 @@ def test_both_models_are_trained_side_by_side(spark, monkeypatch):
     assert {fitted.churn, fitted.upsell} == {0, 1}
 
 
+def test_category_values_take_one_pass(spark):
+    rows = [("a", "x", None, "1"), ("b", "x", "y", "1")]
+    customers = spark.createDataFrame(rows, "plan string, industry string, country string, company_size string")
+    values = features._values(customers)
+    assert sorted(map(tuple, values.collect())) == sorted(
+        [("plan", "a"), ("plan", "b"), ("industry", "x"), ("industry", "x"), ("country", "y"), ("company_size", "1"), ("company_size", "1")]
+    )
+    assert "Union" not in values._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_importance_sums_to_one(spark, sf_dir, scored):
     rows = _rows(jobs.feature_importance(spark, sf_dir))
     assert len(rows) == 13
