@@ -116,6 +116,20 @@ def test_compact_windows_are_all_maximal_ranges():
         assert set(zip(*(x.tolist() for x in passages.compact_windows(hashes, width)))) == want
 
 
+def test_windows_of_all_functions_are_those_of_each():
+    rng = np.random.default_rng(2)
+    for n in (3, 8, 9, 200):
+        hashes = rng.integers(0, 1 << 63, n).astype(np.uint64)
+        signature, kind, place, first, last = passages.all_windows(hashes, 8)
+        for k, seed in enumerate(passages._SEEDS):
+            own = kind == k
+            want = passages.windows_by_place(hashes * seed, 8)
+            reach = passages.REACH * 8
+            want = want[0], np.maximum(want[1], want[0] - reach), np.minimum(want[2], want[0] + reach)
+            assert [x[own].tolist() for x in (place, first, last)] == [x.tolist() for x in want]
+            assert (signature[own].view(np.uint64) ^ seed).tolist() == (hashes * seed)[want[0]].tolist()
+
+
 @pytest.mark.parametrize("edits", [0, 1])
 def test_shared_passage_is_found_with_its_place(documents, prose, edits):
     shared = prose(9, 80).split()
